@@ -1,7 +1,7 @@
-"""Independent SQL statements of some queries' results, runnable in DuckDB.
+"""All reference SQL statements by query name."""
 
-Tables are referenced by their delivered names.  Each statement returns the
-same columns as the query of the same name.
-"""
+from lectern.plans import entities_sql, gold_sql, labels_sql, reads_sql, texts_sql
 
-ORACLES: dict[str, str] = {}
+ORACLES: dict[str, str] = {
+    **texts_sql.ORACLES, **reads_sql.ORACLES, **entities_sql.ORACLES, **labels_sql.ORACLES, **gold_sql.ORACLES,
+}
