@@ -1,9 +1,15 @@
 """Text classifier for the literary universe, trained with MLlib.
 
 The pre-trained model of the original pipeline is not available, so a
-multinomial Naive Bayes over hashed word counts is trained from the human
-labels.  Hashing (rather than a fitted vocabulary) makes a text's features,
-and so its label, independent of the other rows scored with it.
+Naive Bayes model over hashed word-presence features is trained from the
+human labels.  Hashing (rather than a fitted vocabulary) makes a text's
+features, and so its label, independent of the other rows scored with it.
+
+Smoothing is light on purpose: with 2^18 hashed features, add-one smoothing
+gives every class a denominator dominated by the feature count, so a class
+with fewer training texts loses on every common word and is never
+predicted.  Presence (not counts) keeps long texts and frequent function
+words from drowning the distinctive names.
 """
 
 from __future__ import annotations
@@ -18,15 +24,16 @@ from lectern.functions.labels import decode_label, encode_label
 from lectern.functions.text import TOKEN_PATTERN
 
 NUM_FEATURES = 1 << 18
+SMOOTHING = 0.05
 
 
 def classifier_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False,
                        toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True),
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                   probabilityCol="_probability", rawPredictionCol="_raw", smoothing=1.0,
+                   probabilityCol="_probability", rawPredictionCol="_raw", smoothing=SMOOTHING,
                    modelType="multinomial"),
     ])
 
