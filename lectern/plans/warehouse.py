@@ -91,10 +91,15 @@ class StopRequested(RuntimeError):
 class Warehouse:
     """The warehouse over one root folder, fed by the delivered tables under ``base``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str):
+    def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.sources = tuple(sources)
+        # Markers of a run over some sources only are kept apart from full runs.
+        self.tag = "" if set(self.sources) == set(SOURCES) else "_" + "_".join(sorted(self.sources))
+        # Rows of a load that arrived another way (a stream batch) replace the delivered table's.
+        self.incoming: dict[str, DataFrame] = {}
 
     # ----- locations and state
     def path(self, table: str, k: int | None = None, kind: str = "load_id") -> str:
@@ -138,22 +143,24 @@ class Warehouse:
         df.select(*cols).write.mode("overwrite").parquet(self.path(table, k, kind))
 
     def done(self, step: str, k: int) -> bool:
-        return is_committed(self.spark, self.path(f"_progress/{step}", k))
+        return is_committed(self.spark, self.path(f"_progress/{step}{self.tag}", k))
 
     def mark(self, step: str, k: int) -> None:
         self.spark.createDataFrame([(step, k)], "step string, load_id bigint").write.mode("overwrite").parquet(
-            self.path(f"_progress/{step}", k))
+            self.path(f"_progress/{step}{self.tag}", k))
 
     def raw(self, source: str, k: int) -> DataFrame:
+        if source in self.incoming:
+            return self.incoming[source]
         return read_source(self.spark, self.base, SOURCES[source]).where(F.col("load_id") == k)
 
     def loads(self) -> list[int]:
-        return load_ids(*[read_source(self.spark, self.base, t) for t in SOURCES.values()])
+        return load_ids(*[read_source(self.spark, self.base, SOURCES[s]) for s in self.sources])
 
     # ----- steps
     def land(self, k: int) -> None:
         """Validate load k of each source; write its bronze snapshot unless no row is valid."""
-        for source in SOURCES:
+        for source in self.sources:
             valid, bad = landing.LANDERS[source](self.raw(source, k))
             if not valid.isEmpty():
                 self.write(valid, f"bronze/{source}", k)
@@ -169,7 +176,7 @@ class Warehouse:
 
     def delta(self, k: int) -> None:
         """Distinct rows of snapshot k absent from the previous snapshot, lineage ignored."""
-        for source in SOURCES:
+        for source in self.sources:
             cur = self.read_load(f"bronze/{source}", k)
             prev = self.previous_snapshot(source, k)
             d = snapshot_delta(cur, prev, ignore=LINEAGE)
@@ -307,7 +314,7 @@ class Warehouse:
         return out.select("load_id", "source", "delta_rows")
 
     def final_tables(self) -> dict[tuple[str, str], DataFrame]:
-        last = max(self._committed("_progress/rotate", "load_id") or [0])
+        last = max(self._committed(f"_progress/rotate{self.tag}", "load_id") or [0])
         fact = self.read_fact().drop("read_date")
         return {
             ("bronze", "texts_current_load"): self.read_load("bronze/texts", last),
