@@ -15,6 +15,7 @@ from lectern.operators import dedup, dimension, predictions, readership
 from lectern.operators.changes import change_feed, filter_changes
 from lectern.operators.loads import load_ids
 from lectern.operators.snapshots import deltas_by_load
+from lectern.session import cut_lineage
 from lectern.sources.landing import valid_read
 from lectern.sources.tables import read_source
 
@@ -38,8 +39,21 @@ class Deliveries:
         self.preds = tables["text_predictions"]
         self.labels = tables["text_labels"]
         self.names = tables["entity_names"]
-        self.clean = dedup.clean_texts(self.texts)
-        self.id_map = dedup.text_id_map(self.texts, self.clean)
+        self._clean = None
+        self._id_map = None
+
+    @property
+    def clean(self) -> DataFrame:
+        """Clean texts, computed once per delivery set."""
+        if self._clean is None:
+            self._clean = cut_lineage(dedup.clean_texts(self.texts))
+        return self._clean
+
+    @property
+    def id_map(self) -> DataFrame:
+        if self._id_map is None:
+            self._id_map = cut_lineage(dedup.text_id_map(self.texts, self.clean))
+        return self._id_map
 
     def loads(self) -> list[int]:
         return load_ids(self.texts)
@@ -124,7 +138,7 @@ def gold_frames(d: Deliveries) -> dict[str, DataFrame]:
     enriched = enrich(d)
     state = upsert_state(enriched)
     feed = label_feed(enriched.select("load_id", "id", "universo_literario"))
-    dim = dimension_from_feed(feed, state, d)
+    dim = cut_lineage(dimension_from_feed(feed, state, d))
     return {"enriched": enriched, "state": state, "feed": feed, "dim": dim}
 
 

@@ -100,6 +100,8 @@ class Warehouse:
         self.tag = "" if set(self.sources) == set(SOURCES) else "_" + "_".join(sorted(self.sources))
         # Rows of a load that arrived another way (a stream batch) replace the delivered table's.
         self.incoming: dict[str, DataFrame] = {}
+        # Files written per fact date: each date is spread over this many tasks by text id.
+        self.files_per_date = 1
 
     # ----- locations and state
     def path(self, table: str, k: int | None = None, kind: str = "load_id") -> str:
@@ -161,10 +163,13 @@ class Warehouse:
     def land(self, k: int) -> None:
         """Validate load k of each source; write its bronze snapshot unless no row is valid."""
         for source in self.sources:
-            valid, bad = landing.LANDERS[source](self.raw(source, k))
-            if not valid.isEmpty():
+            raw = self.raw(source, k)
+            valid, bad = landing.LANDERS[source](raw)
+            ok = F.coalesce(landing.VALID[source](), F.lit(False))
+            n_valid, n_bad = raw.agg(F.count_if(ok), F.count_if(~ok)).first()
+            if n_valid:
                 self.write(valid, f"bronze/{source}", k)
-            if not bad.isEmpty():
+            if n_bad:
                 bad.write.mode("overwrite").parquet(self.path(f"quarantine/{source}", k))
 
     def previous_snapshot(self, source: str, k: int) -> DataFrame:
@@ -240,23 +245,24 @@ class Warehouse:
             self._stage_fact(k, staging)
         staged = self.spark.read.parquet(staging)
         if not staged.isEmpty():
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            spread = F.pmod(F.xxhash64("text_id"), F.lit(self.files_per_date))
+            (staged.repartition(F.col("read_date"), spread)
+                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy("read_date").parquet(self.path("gold/fact_reads")))
 
     def _stage_fact(self, k: int, staging: str) -> None:
+        """Write the next report state, the changed fact rows, the fact feed and the merged dates of load k."""
         prev_reports = self.read_batch("silver/reads_reports", k)
         vals = self.read_load("bronze/reads", k).groupBy(*REPORT_KEY).agg(F.max("readers").alias("_new"))
-        j = prev_reports.join(vals, REPORT_KEY, "full_outer")
+        j = prev_reports.drop("changed").join(vals, REPORT_KEY, "full_outer")
         changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("readers"))
-        reports = j.select(*REPORT_KEY, F.coalesce("_new", "readers").alias("readers"),
-                           changed.alias("changed"))
-        self.write(reports, "silver/reads_reports", k, "batch")
+        self.write(j.select(*REPORT_KEY, F.coalesce("_new", "readers").alias("readers"), changed.alias("changed")),
+                   "silver/reads_reports", k, "batch")
         reports = self.read_state("silver/reads_reports", k)
 
+        delta_keys = self.read_load("silver/reads_delta", k).select("text_id", "datetime").distinct()
         moved = (reports.where("changed").select("text_id", "datetime")
-                 .unionByName(self.read_load("silver/reads_delta", k).select("text_id", "datetime")).distinct())
-        in_delta = (self.read_load("silver/reads_delta", k).select("text_id", "datetime").distinct()
-                    .withColumn("_in_delta", F.lit(True)))
+                 .unionByName(delta_keys).distinct())
         totals = (reports.join(moved, ["text_id", "datetime"], "left_semi")
                   .groupBy("text_id", "datetime").agg(F.sum("readers").alias("readers")))
         id_map = self.read_state("silver/text_id_map", k).select(F.col("id").alias("text_id"), "kept_id")
@@ -264,20 +270,26 @@ class Warehouse:
                    .select(F.col("id").alias("kept_id"), F.col("sk").alias("_sk_now")))
         dates = moved.select(utc_date("datetime").alias("read_date")).distinct()
         existing = self.read_fact().join(dates, "read_date", "left_semi")
-        old = existing.select("text_id", "datetime", F.col("readers").alias("_old_readers"),
-                              F.col("text_sk").alias("_old_sk"), F.lit(True).alias("_had"))
-        new = (totals.join(in_delta, ["text_id", "datetime"], "left")
-                     .join(id_map, "text_id", "left").join(current, "kept_id", "left")
-                     .join(old, ["text_id", "datetime"], "left")
-                     .select("text_id", "datetime", "readers",
-                             F.when(F.col("_in_delta"), F.col("_sk_now")).otherwise(F.col("_old_sk")).alias("text_sk")))
-        before = existing.join(moved, ["text_id", "datetime"], "left_semi").select(
-            "text_id", "datetime", "readers", "text_sk")
-        feed = change_feed(before, new, ["text_id", "datetime"], ["readers", "text_sk"])
+        old = existing.select("text_id", "datetime", F.col("readers").alias("old_readers"),
+                              F.col("text_sk").alias("old_sk"), F.lit(True).alias("had"))
+        rows = (totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), ["text_id", "datetime"], "left")
+                      .join(id_map, "text_id", "left").join(current, "kept_id", "left")
+                      .join(old, ["text_id", "datetime"], "left")
+                      .select("text_id", "datetime", "readers",
+                              F.when(F.col("_in_delta"), F.col("_sk_now")).otherwise(F.col("old_sk")).alias("text_sk"),
+                              F.coalesce("had", F.lit(False)).alias("had"), "old_readers", "old_sk"))
+        changes_path = self.path("gold/_staging/fact_changes", k)
+        rows.write.mode("overwrite").parquet(changes_path)
+        rows = self.spark.read.parquet(changes_path)
+
+        before = rows.where("had").select("text_id", "datetime", F.col("old_readers").alias("readers"),
+                                          F.col("old_sk").alias("text_sk"))
+        feed = change_feed(before, rows.select("text_id", "datetime", "readers", "text_sk"),
+                           ["text_id", "datetime"], ["readers", "text_sk"])
         self.write(feed, "gold/fact_reads_changes", k)
-        kept_rows = existing.join(moved, ["text_id", "datetime"], "left_anti").select(
+        kept_rows = existing.join(rows.select("text_id", "datetime"), ["text_id", "datetime"], "left_anti").select(
             "text_sk", "text_id", "datetime", "readers")
-        merged = kept_rows.unionByName(new.select("text_sk", "text_id", "datetime", "readers"))
+        merged = kept_rows.unionByName(rows.select("text_sk", "text_id", "datetime", "readers"))
         merged.withColumn("read_date", utc_date("datetime")).write.mode("overwrite").parquet(staging)
 
     def read_fact(self) -> DataFrame:

@@ -68,3 +68,16 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def cut_lineage(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is computed once; the files survive the loss of an executor.  (An RDD
+    checkpoint would compute the plan twice unless cached first.)
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

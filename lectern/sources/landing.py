@@ -52,6 +52,7 @@ def land_entities(entity_names: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 LANDERS = {"texts": land_texts, "reads": land_reads, "entities": land_entities}
+VALID = {"texts": valid_text, "reads": valid_read, "entities": valid_entity}
 
 
 def write_snapshots(df: DataFrame, path: str, mode: str = "overwrite") -> None:
