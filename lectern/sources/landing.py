@@ -95,3 +95,31 @@ def land_status(inputs: dict[str, DataFrame], landed: dict[str, DataFrame]) -> D
         F.coalesce("rows_landed", F.lit(0)).cast("bigint").alias("rows_landed"),
         (F.coalesce("rows_landed", F.lit(0)) > 0).alias("landed"),
     )
+
+
+# Validation rules by source: (rule name, predicate that marks a failing row).
+RULES = {
+    "texts": [
+        ("null_text", lambda: F.col("text").isNull()),
+        ("bad_id", lambda: ~F.coalesce(F.col("id").rlike("^[0-9a-f]{40}$"), F.lit(False))),
+    ],
+    "reads": [
+        ("null_datetime", lambda: F.col("datetime").isNull()),
+        ("null_text_id", lambda: F.col("text_id").isNull()),
+        ("null_readers", lambda: F.col("readers").isNull()),
+        ("negative_readers", lambda: F.coalesce(F.col("readers") < 0, F.lit(False))),
+    ],
+    "entities": [],
+}
+
+
+def rule_counts(df: DataFrame, source: str) -> DataFrame:
+    """Rows failing each validation rule of ``source``, per load: load_id, source, rule, n_rows."""
+    rules = RULES[source]
+    if not rules:
+        return df.sparkSession.createDataFrame([], "load_id bigint, source string, rule string, n_rows bigint")
+    counts = df.groupBy("load_id").agg(*[F.count_if(p()).alias(name) for name, p in rules])
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("n_rows"))
+                                  for name, _ in rules]))
+    out = counts.select("load_id", F.lit(source).alias("source"), stacked.alias("r"))
+    return out.select("load_id", "source", "r.rule", "r.n_rows").where(F.col("n_rows") > 0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import entities, gold, labels, reads, texts
+from lectern.plans import entities, gold, labels, landing, reads, texts
 from lectern.plans.oracles import ORACLES
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import DATA_DIR, odd_dir
@@ -35,6 +35,7 @@ QUERIES = {
     "dim_text_rescored": gold.dim_text_rescored, "fact_reads": gold.fact_reads,
     "daily_readers_by_label": gold.daily_readers_by_label, "top_texts_by_readers": gold.top_texts_by_readers,
     "text_length_stats_by_label": gold.text_length_stats_by_label,
+    "quarantine_report": landing.quarantine_report,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
