@@ -26,6 +26,8 @@ Layout under ``root``::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from lectern.functions.keys import utc_date
-from lectern.functions.text import normalize_name, strip_text
+from lectern.functions.text import strip_text
 from lectern.operators import dedup, dimension, merge, predictions
 from lectern.operators.changes import change_feed
 from lectern.operators.entities import entity_mentions
@@ -41,7 +43,7 @@ from lectern.operators.loads import load_ids
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
 from lectern.schemas import LINEAGE
-from lectern.session import fresh_dir, is_committed, list_subdirs, path_exists
+from lectern.session import fresh_dir, is_committed, list_subdirs, path_exists, touch_success
 from lectern.sources import landing
 from lectern.sources.tables import read_source
 
@@ -148,8 +150,13 @@ class Warehouse:
         return is_committed(self.spark, self.path(f"_progress/{step}{self.tag}", k))
 
     def mark(self, step: str, k: int) -> None:
-        self.spark.createDataFrame([(step, k)], "step string, load_id bigint").write.mode("overwrite").parquet(
-            self.path(f"_progress/{step}{self.tag}", k))
+        touch_success(self.spark, self.path(f"_progress/{step}{self.tag}", k))
+
+    def each_source(self, work) -> None:
+        """Run ``work(source)`` for every source; the sources are independent, so their jobs run together."""
+        with ThreadPoolExecutor(max_workers=len(self.sources)) as pool:
+            for f in [pool.submit(work, s) for s in self.sources]:
+                f.result()
 
     def raw(self, source: str, k: int) -> DataFrame:
         if source in self.incoming:
@@ -162,7 +169,7 @@ class Warehouse:
     # ----- steps
     def land(self, k: int) -> None:
         """Validate load k of each source; write its bronze snapshot unless no row is valid."""
-        for source in self.sources:
+        def one(source: str) -> None:
             raw = self.raw(source, k)
             valid, bad = landing.LANDERS[source](raw)
             ok = F.coalesce(landing.VALID[source](), F.lit(False))
@@ -171,6 +178,7 @@ class Warehouse:
                 self.write(valid, f"bronze/{source}", k)
             if n_bad:
                 bad.write.mode("overwrite").parquet(self.path(f"quarantine/{source}", k))
+        self.each_source(one)
 
     def previous_snapshot(self, source: str, k: int) -> DataFrame:
         """The latest landed snapshot before load k (empty when there is none)."""
@@ -181,11 +189,12 @@ class Warehouse:
 
     def delta(self, k: int) -> None:
         """Distinct rows of snapshot k absent from the previous snapshot, lineage ignored."""
-        for source in self.sources:
+        def one(source: str) -> None:
             cur = self.read_load(f"bronze/{source}", k)
             prev = self.previous_snapshot(source, k)
             d = snapshot_delta(cur, prev, ignore=LINEAGE)
             self.write(d.select(*DELTA_COLUMNS[source]), f"silver/{source}_delta", k)
+        self.each_source(one)
 
     def clean(self, k: int) -> None:
         """Accumulate clean entity names and clean texts, and extend the text id map."""

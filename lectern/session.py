@@ -62,6 +62,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def touch_success(spark: SparkSession, path: str) -> None:
+    """Create ``path/_SUCCESS`` (an empty marker file) on the path's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(p, True).close()
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; empty when it does not exist."""
     p, fs = _fs_path(spark, path)
