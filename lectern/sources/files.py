@@ -38,3 +38,29 @@ def add_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         "etl_created_at": F.lit(loaded_at).cast("timestamp"),
         "etl_source": F.col("_metadata.file_path"),
     })
+
+
+TEXT_FILE_SCHEMA = "id string, text string"
+
+
+def read_delivery(spark: SparkSession, load_id: int, loaded_at: dt.datetime, *, texts: str | None = None,
+                  reads: str | None = None, entities: str | None = None) -> dict[str, DataFrame]:
+    """One load of raw files as the delivered tables: lineage and ``load_id`` added.
+
+    ``texts``: folder or glob of JSON files with one ``{"id", "text"}`` object
+    each; ``reads``: readership Parquet export; ``entities``: text file with
+    one name per line.  Returned under the table names ``book_texts``,
+    ``text_reads`` and ``entity_names``.
+    """
+    from lectern.schemas import TEXT_READS
+
+    out: dict[str, DataFrame] = {}
+    stamp = lambda df: add_lineage(df, loaded_at).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    if texts is not None:
+        out["book_texts"] = stamp(scan_json_documents(spark, texts, StructType.fromDDL(TEXT_FILE_SCHEMA)))
+    if reads is not None:
+        export = StructType([f for f in TEXT_READS.fields if f.name not in ("etl_created_at", "etl_source", "load_id")])
+        out["text_reads"] = stamp(scan_parquet(spark, reads, export))
+    if entities is not None:
+        out["entity_names"] = stamp(scan_text_lines(spark, entities, "name"))
+    return out

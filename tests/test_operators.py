@@ -123,3 +123,13 @@ def test_orphan_reads_kept_in_hourly_totals(spark):
         "etl_created_at timestamp, etl_source string, load_id bigint")
     got = rows(readership.hourly_readers(r), "text_id", "readers", "n_files")
     assert got == [("unknown", 3, 1), ("x", 14, 2)]
+
+
+def test_replace_column_moves_it_last_and_source_counts(spark):
+    from lectern.functions import strip_text
+    from lectern.operators.columns import replace_column, source_counts
+    df = spark.createDataFrame([(" a ", 1)], "text string, n int")
+    out = replace_column(df, "text", strip_text("text"))
+    assert out.columns == ["n", "text"] and out.first()["text"] == "a"
+    counts = {r.source: r.rows for r in source_counts({"x": df, "y": df.limit(0)}).collect()}
+    assert counts == {"x": 1, "y": 0}
