@@ -93,8 +93,10 @@ class StopRequested(RuntimeError):
 class Warehouse:
     """The warehouse over one root folder, fed by the delivered tables under ``base``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES)):
+    def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES), rescore: bool = False):
         self.spark = spark
+        # With rescore, every stored text takes each classifier run's answer, not only new texts.
+        self.rescore = rescore
         self.root = root.rstrip("/")
         self.base = base
         self.sources = tuple(sources)
@@ -233,11 +235,21 @@ class Warehouse:
         source = self.read_load("silver/texts_enriched", k)
         merge.require_unique_key(source, ["id"])
         prev = self.read_batch("silver/texts_stream", k)
+        if self.rescore:
+            source = self._rescored_source(prev, source, k)
         state = merge.upsert(prev, source, ["id"], ["universo_literario"])
         feed = change_feed(prev, state, ["id"], ["universo_literario"])
         self.write(feed, "silver/texts_stream_changes", k)
         self.write(state, "silver/texts_stream", k, "batch")
 
+    def _rescored_source(self, prev: DataFrame, enriched: DataFrame, k: int) -> DataFrame:
+        """New texts as enriched, plus every stored text that run k scored, with that run's label."""
+        run = predictions.resolved_predictions(
+            read_source(self.spark, self.base, "text_predictions").where(F.col("load_id") == k))
+        new = enriched.join(prev.select("id"), "id", "left_anti")
+        relabelled = prev.drop("universo_literario").join(run.select("id", "universo_literario"), "id")
+        return new.unionByName(relabelled.select(*new.columns))
+
     def dim(self, k: int) -> None:
         """Apply load k's after-images to the type-2 dimension (expiry and versions in one write)."""
         feed = self.read_load("silver/texts_stream_changes", k).where(F.col("change_action") == "INSERT")
@@ -399,6 +411,13 @@ def dim_text_scd2_run(spark: SparkSession, base: str) -> DataFrame:
     return wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id")
 
 
+def dim_text_rescored_run(spark: SparkSession, base: str) -> DataFrame:
+    """The type-2 dimension when every stored text takes each run's label, built load by load."""
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse-rescored"), base, sources=("texts",), rescore=True)
+    wh.run(until="dim")
+    return wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id")
+
+
 def fact_reads_run(spark: SparkSession, base: str) -> DataFrame:
     wh = run_warehouse(spark, base, until="fact")
     return wh.read_fact().select("text_sk", "text_id", "datetime", "readers")

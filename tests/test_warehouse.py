@@ -91,3 +91,10 @@ def test_dimension_stream_equals_batch_dimension(spark, small_dir, tmp_path):
     assert got == rows_of_spark(gold.dim_text_scd2(spark, small_dir))
     again = rows_of_spark(streams.dim_text_stream_consume(spark, small_dir, str(tmp_path)))
     assert again == got
+
+
+def test_rescored_run_equals_whole_history(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), small_dir, sources=("texts",), rescore=True)
+    wh.run(until="dim")
+    got = rows_of_spark(wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id"))
+    assert got == rows_of_spark(gold.dim_text_rescored(spark, small_dir))
