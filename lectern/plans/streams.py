@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.plans.warehouse import Warehouse
 from lectern.session import fresh_dir
+from lectern.sources.tables import read_source
 from lectern.streaming import jobs
 from lectern.streaming.state import VersionedTable
 
@@ -38,9 +39,7 @@ def dim_text_stream_consume(spark: SparkSession, base: str, root: str | None = N
     """The type-2 dimension loaded by consuming the state's change feed as a stream."""
     root = root or fresh_dir(spark, "dim-stream")
     wh = Warehouse(spark, f"{root}/warehouse", base, sources=("texts",))
-    texts = wh.raw("texts", 0).sparkSession.read.schema(
-        "id string, text string, etl_created_at timestamp, etl_source string, load_id bigint"
-    ).parquet(f"{base.rstrip('/')}/book_texts.parquet")
+    texts = read_source(spark, base, "book_texts")
     effective = {r[0]: r[1] for r in texts.groupBy("load_id").agg(F.min("etl_created_at")).collect()}
     for group in _split(wh.loads()):
         wh.run(loads=group, until="upsert")

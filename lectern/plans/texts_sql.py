@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the text-delivery queries."""
 
-from lectern.plans.common_sql import CLEAN_CTE, WS, strip
+from lectern.plans.common_sql import CLEAN_CTE, strip
 
 STRIP_TEXT_SQL = f"SELECT load_id, etl_source, id, {strip('text')} AS text_stripped FROM book_texts"
 

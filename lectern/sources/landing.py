@@ -15,7 +15,7 @@ READ_COLUMNS = ["datetime", "readers", "text_id", "etl_created_at", "etl_source"
 ENTITY_COLUMNS = ["name", "etl_created_at", "etl_source", "load_id"]
 
 
-def valid_text(df: DataFrame | None = None) -> Column:
+def valid_text() -> Column:
     """A text file is valid with a 40-digit lower-case hex id and a non-NULL text."""
     return F.coalesce(F.col("id").rlike("^[0-9a-f]{40}$"), F.lit(False)) & F.col("text").isNotNull()
 
