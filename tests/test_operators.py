@@ -102,6 +102,7 @@ def test_scd2_multi_batch_scenario(spark):
 
 
 def test_mentions_are_whole_word(spark):
+    # Made-up sentences and names for this test.
     texts = spark.createDataFrame([("t1", "a strong wind, Mr. Grey"), ("t2", "Ronald met mr  GREY"),
                                    ("t3", "Ron ran")], "id string, text string")
     names = spark.createDataFrame([("RON",), ("MR. GREY",), ("...",)], "name string")
