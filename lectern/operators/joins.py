@@ -1,0 +1,32 @@
+"""Joins where one key of the large side may hold a large share of its rows.
+
+The small side is counted first.  Up to ``max_broadcast_rows`` it is
+broadcast, so the hot key never meets a shuffle.  Beyond that, the large
+side gets a salt in [0, salts) hashed from its other columns (so a re-run
+gives every row the same salt), and the small side is repeated once per
+salt with ``explode``; the hot key's rows then spread over ``salts`` tasks.
+Each large row still meets exactly one copy of its partner, so inner and
+left joins keep their results.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 5_000_000
+SALTS = 32
+
+
+def join_hot_key(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = SALTS) -> DataFrame:
+    """``big.join(small, on, how)`` that stays balanced when a key of ``big`` is hot."""
+    on = list(on)
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    spread = [c for c in big.columns if c not in on] or on
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, on + ["_salt"], how).drop("_salt")
