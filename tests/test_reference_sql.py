@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import entities, gold, labels, landing, reads, texts
+from lectern.plans import entities, gold, labels, landing, reads, texts, warehouse
 from lectern.plans.oracles import ORACLES
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import DATA_DIR, odd_dir
@@ -36,6 +36,8 @@ QUERIES = {
     "daily_readers_by_label": gold.daily_readers_by_label, "top_texts_by_readers": gold.top_texts_by_readers,
     "text_length_stats_by_label": gold.text_length_stats_by_label,
     "quarantine_report": landing.quarantine_report,
+    "land_texts": landing.land_texts, "land_reads": landing.land_reads, "land_entities": landing.land_entities,
+    "land_sources": landing.land_sources, "incremental_load_run": warehouse.incremental_load_run,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
