@@ -21,7 +21,7 @@ Layout under ``root``::
     gold/dim_text/batch=k                        type-2 dimension
     gold/fact_reads/read_date=d                  readership fact, by UTC date
     gold/fact_reads_changes/load_id=k            its change feed
-    _progress/<step>/load_id=k                   step markers
+    _progress/<step>/load_id=k                   step markers (an empty _SUCCESS file)
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ from lectern.sources import landing
 from lectern.sources.tables import read_source
 
 SOURCES = {"texts": "book_texts", "reads": "text_reads", "entities": "entity_names"}
-STEPS = ("land", "delta", "clean", "enrich", "upsert", "dim", "fact", "rotate")
+STEPS = ("land", "delta", "reports", "clean", "enrich", "upsert", "dim", "fact", "rotate")
+# Steps that only depend on the text side; the readership reports step runs alongside them.
+TEXT_STEPS = ("clean", "enrich", "upsert", "dim")
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -271,14 +273,19 @@ class Warehouse:
                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy("read_date").parquet(self.path("gold/fact_reads")))
 
-    def _stage_fact(self, k: int, staging: str) -> None:
-        """Write the next report state, the changed fact rows, the fact feed and the merged dates of load k."""
+    def reports(self, k: int) -> None:
+        """Fold load k's readership into the latest report per (file, text, hour), flagging changes."""
+        if "reads" not in self.sources:
+            return
         prev_reports = self.read_batch("silver/reads_reports", k)
         vals = self.read_load("bronze/reads", k).groupBy(*REPORT_KEY).agg(F.max("readers").alias("_new"))
         j = prev_reports.drop("changed").join(vals, REPORT_KEY, "full_outer")
         changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("readers"))
         self.write(j.select(*REPORT_KEY, F.coalesce("_new", "readers").alias("readers"), changed.alias("changed")),
                    "silver/reads_reports", k, "batch")
+
+    def _stage_fact(self, k: int, staging: str) -> None:
+        """Write the changed fact rows, the fact feed and the merged dates of load k."""
         reports = self.read_state("silver/reads_reports", k)
 
         delta_keys = self.read_load("silver/reads_delta", k).select("text_id", "datetime").distinct()
@@ -328,14 +335,29 @@ class Warehouse:
             stop_after: tuple[str, int] | None = None) -> None:
         """Run every unfinished step of every load in order, up to step ``until``."""
         steps = STEPS[: STEPS.index(until) + 1]
-        for k in loads if loads is not None else self.loads():
-            for step in steps:
-                if self.done(step, k):
-                    continue
-                getattr(self, step)(k)
-                self.mark(step, k)
-                if stop_after == (step, k):
-                    raise StopRequested(f"stopped after {step} of load {k}")
+        with ThreadPoolExecutor(max_workers=1) as side:
+            for k in loads if loads is not None else self.loads():
+                pending = None
+                for step in steps:
+                    if self.done(step, k):
+                        continue
+                    if step == "reports" and any(t in steps for t in TEXT_STEPS):
+                        pending = side.submit(self.reports, k)
+                        continue
+                    if pending is not None and step not in TEXT_STEPS:
+                        pending.result()
+                        self.mark("reports", k)
+                        pending = None
+                    getattr(self, step)(k)
+                    self.mark(step, k)
+                    if stop_after == (step, k):
+                        if pending is not None:
+                            pending.result()
+                            self.mark("reports", k)
+                        raise StopRequested(f"stopped after {step} of load {k}")
+                if pending is not None:
+                    pending.result()
+                    self.mark("reports", k)
 
     # ----- reports
     def delta_sizes(self) -> DataFrame:
