@@ -39,6 +39,7 @@ from lectern.functions.text import strip_text
 from lectern.operators import dedup, dimension, merge, predictions
 from lectern.operators.changes import change_feed
 from lectern.operators.entities import entity_mentions
+from lectern.operators.joins import join_hot_key
 from lectern.operators.loads import load_ids
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
@@ -300,8 +301,8 @@ class Warehouse:
         existing = self.read_fact().join(dates, "read_date", "left_semi")
         old = existing.select("text_id", "datetime", F.col("readers").alias("old_readers"),
                               F.col("text_sk").alias("old_sk"), F.lit(True).alias("had"))
-        rows = (totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), ["text_id", "datetime"], "left")
-                      .join(id_map, "text_id", "left").join(current, "kept_id", "left")
+        keyed = totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), ["text_id", "datetime"], "left")
+        rows = (join_hot_key(keyed, id_map, ["text_id"], "left").join(current, "kept_id", "left")
                       .join(old, ["text_id", "datetime"], "left")
                       .select("text_id", "datetime", "readers",
                               F.when(F.col("_in_delta"), F.col("_sk_now")).otherwise(F.col("old_sk")).alias("text_sk"),
