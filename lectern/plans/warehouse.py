@@ -240,8 +240,12 @@ class Warehouse:
         prev = self.read_batch("silver/texts_stream", k)
         if self.rescore:
             source = self._rescored_source(prev, source, k)
-        state = merge.upsert(prev, source, ["id"], ["universo_literario"])
-        feed = change_feed(prev, state, ["id"], ["universo_literario"])
+        # Only the ids this load touches can change: merge and diff those, carry the rest over.
+        keys = source.select("id")
+        before = prev.join(keys, "id", "left_semi")
+        after = merge.upsert(before, source, ["id"], ["universo_literario"])
+        feed = change_feed(before, after, ["id"], ["universo_literario"])
+        state = prev.join(keys, "id", "left_anti").unionByName(after)
         self.write(feed, "silver/texts_stream_changes", k)
         self.write(state, "silver/texts_stream", k, "batch")
 
