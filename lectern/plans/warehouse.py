@@ -13,7 +13,7 @@ Layout under ``root``::
     bronze/{texts,reads,entities}/load_id=k      landed snapshots (none for an empty load)
     quarantine/{texts,reads,entities}/load_id=k  rows that failed validation
     silver/{texts,reads,entities}_delta/load_id=k
-    silver/entities_clean/batch=k, silver/texts_clean/batch=k, silver/text_id_map/batch=k
+    silver/{entities_clean,texts_clean,text_id_map}/load_id=k   rows added by load k
     silver/texts_enriched/load_id=k
     silver/texts_stream/batch=k                  keyed state (upsert)
     silver/texts_stream_changes/load_id=k        its change feed
@@ -137,6 +137,13 @@ class Warehouse:
         paths = [self.path(table, k) for k in loads]
         return (self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths))
 
+    def read_upto(self, table: str, k: int) -> DataFrame:
+        """An append-only table after load k: its committed per-load folders up to k."""
+        loads = [j for j in self._committed(table, "load_id") if j <= k]
+        if not loads:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*[self.path(table, j) for j in loads])
+
     def read_batch(self, table: str, before: int) -> DataFrame:
         """The latest committed state batch of ``table`` older than load ``before`` (empty if none)."""
         older = [j for j in self._committed(table, "batch") if j < before]
@@ -202,32 +209,36 @@ class Warehouse:
         self.each_source(one)
 
     def clean(self, k: int) -> None:
-        """Accumulate clean entity names and clean texts, and extend the text id map."""
-        prev_names = self.read_batch("silver/entities_clean", k)
+        """Append load k's new clean entity names, new clean texts and new id mappings.
+
+        These tables only ever gain rows, so each load writes just its own
+        additions; the table after load k is the union of loads up to k.
+        """
+        prev_names = self.read_upto("silver/entities_clean", k - 1)
         names_k = self.read_load("bronze/entities", k).withColumn("load_id", F.lit(k).cast("bigint"))
         new_names = dedup.clean_entities(names_k).join(prev_names.select("name"), "name", "left_anti")
-        self.write(prev_names.unionByName(new_names), "silver/entities_clean", k, "batch")
+        self.write(new_names, "silver/entities_clean", k)
 
-        prev_texts = self.read_batch("silver/texts_clean", k)
+        prev_texts = self.read_upto("silver/texts_clean", k - 1)
         rows_k = (self.read_load("bronze/texts", k).withColumn("load_id", F.lit(k).cast("bigint"))
                   .withColumn("text_key", dedup.text_digest(strip_text("text"))))
         fresh = rows_k.join(prev_texts.select("text_key"), "text_key", "left_anti").drop("text_key")
         new_texts = dedup.clean_texts(fresh).withColumn("text_key", dedup.text_digest("text"))
-        self.write(prev_texts.unionByName(new_texts), "silver/texts_clean", k, "batch")
+        self.write(new_texts, "silver/texts_clean", k)
 
-        texts_k = self.read_state("silver/texts_clean", k)
-        prev_map = self.read_batch("silver/text_id_map", k)
+        texts_k = self.read_upto("silver/texts_clean", k)
+        prev_map = self.read_upto("silver/text_id_map", k - 1)
         new_ids = (rows_k.select("id", "text_key").join(prev_map.select("id"), "id", "left_anti")
                    .groupBy("id").agg(F.min("text_key").alias("text_key")))
         new_map = new_ids.join(texts_k.select(F.col("id").alias("kept_id"), "text_key"), "text_key")
-        self.write(prev_map.unionByName(new_map.select("id", "kept_id")), "silver/text_id_map", k, "batch")
+        self.write(new_map.select("id", "kept_id"), "silver/text_id_map", k)
 
     def enrich(self, k: int) -> None:
         """The clean texts load k delivered, labelled with classifier run k."""
         delta = self.read_load("silver/texts_delta", k).where(F.col("text").isNotNull())
-        id_map = self.read_state("silver/text_id_map", k)
+        id_map = self.read_upto("silver/text_id_map", k)
         kept = delta.join(id_map, "id").select(F.col("kept_id").alias("id")).distinct()
-        clean = self.read_state("silver/texts_clean", k).select("id", "text", "etl_created_at", "etl_source")
+        clean = self.read_upto("silver/texts_clean", k).select("id", "text", "etl_created_at", "etl_source")
         run = predictions.resolved_predictions(
             read_source(self.spark, self.base, "text_predictions").where(F.col("load_id") == k))
         out = kept.join(clean, "id").join(run.select("id", "universo_literario"), "id", "left")
@@ -298,7 +309,7 @@ class Warehouse:
                  .unionByName(delta_keys).distinct())
         totals = (reports.join(moved, ["text_id", "datetime"], "left_semi")
                   .groupBy("text_id", "datetime").agg(F.sum("readers").alias("readers")))
-        id_map = self.read_state("silver/text_id_map", k).select(F.col("id").alias("text_id"), "kept_id")
+        id_map = self.read_upto("silver/text_id_map", k).select(F.col("id").alias("text_id"), "kept_id")
         current = (self.read_state("gold/dim_text", k).where("is_effective")
                    .select(F.col("id").alias("kept_id"), F.col("sk").alias("_sk_now")))
         dates = moved.select(utc_date("datetime").alias("read_date")).distinct()
@@ -380,8 +391,8 @@ class Warehouse:
             ("bronze", "texts_current_load"): self.read_load("bronze/texts", last),
             ("bronze", "reads_current_load"): self.read_load("bronze/reads", last),
             ("bronze", "entities_current_load"): self.read_load("bronze/entities", last),
-            ("silver", "entities_clean"): self.read_state("silver/entities_clean", last),
-            ("silver", "texts_clean"): self.read_state("silver/texts_clean", last),
+            ("silver", "entities_clean"): self.read_upto("silver/entities_clean", last),
+            ("silver", "texts_clean"): self.read_upto("silver/texts_clean", last),
             ("silver", "texts_enriched"): self.read_load("silver/texts_enriched", last),
             ("silver", "texts_stream"): self.read_state("silver/texts_stream", last),
             ("gold", "dim_text"): self.read_state("gold/dim_text", last),
@@ -460,4 +471,4 @@ def entity_mentions_run(spark: SparkSession, base: str) -> DataFrame:
     """Mentions between the accumulated clean texts and clean names after the last load."""
     wh = run_warehouse(spark, base, until="clean")
     last = max(wh.loads())
-    return entity_mentions(wh.read_state("silver/texts_clean", last), wh.read_state("silver/entities_clean", last))
+    return entity_mentions(wh.read_upto("silver/texts_clean", last), wh.read_upto("silver/entities_clean", last))
