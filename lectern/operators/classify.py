@@ -1,8 +1,7 @@
 """Text classifier for the literary universe, trained with MLlib.
 
-The pre-trained model of the original pipeline is not available, so a
-Naive Bayes model over hashed word-presence features is trained from the
-human labels.  Hashing (rather than a fitted vocabulary) makes a text's
+No pre-trained model ships with the data, so a Naive Bayes model over
+hashed word-presence features is trained from the human labels.  Hashing (rather than a fitted vocabulary) makes a text's
 features, and so its label, independent of the other rows scored with it.
 
 Smoothing is light on purpose: with 2^18 hashed features, add-one smoothing

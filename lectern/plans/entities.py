@@ -125,7 +125,7 @@ def entity_flags_wide(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_flags_literal(spark: SparkSession, base: str) -> DataFrame:
-    """Enriched texts with one always-false column per clean entity name, as first specified."""
+    """Enriched texts with one always-false column per clean entity name: the flag layout without values."""
     from lectern.plans.gold import enriched_texts
     names = dedup.clean_entities(_names(spark, base))
     return entities.add_flag_columns(enriched_texts(spark, base), _flag_names(names),
