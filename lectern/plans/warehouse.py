@@ -400,8 +400,10 @@ class Warehouse:
         }
 
 
-def run_warehouse(spark: SparkSession, base: str, root: str | None = None, until: str = "rotate") -> Warehouse:
-    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"), base)
+def run_warehouse(spark: SparkSession, base: str, root: str | None = None, until: str = "rotate",
+                  sources=tuple(SOURCES)) -> Warehouse:
+    """Run (or resume) the warehouse over ``sources`` up to step ``until`` of every load."""
+    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"), base, sources=sources)
     wh.run(until=until)
     return wh
 
@@ -428,24 +430,24 @@ def warehouse_run(spark: SparkSession, base: str, root: str | None = None) -> Da
 
 def texts_upsert_run(spark: SparkSession, base: str) -> DataFrame:
     """The keyed silver state after the last load, built load by load."""
-    wh = run_warehouse(spark, base, until="upsert")
+    wh = run_warehouse(spark, base, until="upsert", sources=("texts",))
     return wh.read_state("silver/texts_stream", max(wh.loads()))
 
 
 def texts_change_feed_run(spark: SparkSession, base: str) -> DataFrame:
-    wh = run_warehouse(spark, base, until="upsert")
+    wh = run_warehouse(spark, base, until="upsert", sources=("texts",))
     return wh.read_loads("silver/texts_stream_changes").select(
         "load_id", "id", "change_action", "is_update", "universo_literario")
 
 
 def enrich_texts_run(spark: SparkSession, base: str) -> DataFrame:
-    wh = run_warehouse(spark, base, until="enrich")
+    wh = run_warehouse(spark, base, until="enrich", sources=("texts",))
     return wh.read_loads("silver/texts_enriched").select(
         "load_id", "id", "text", "etl_created_at", "etl_source", "universo_literario")
 
 
 def dim_text_scd2_run(spark: SparkSession, base: str) -> DataFrame:
-    wh = run_warehouse(spark, base, until="dim")
+    wh = run_warehouse(spark, base, until="dim", sources=("texts",))
     return wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id")
 
 
@@ -457,18 +459,18 @@ def dim_text_rescored_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_reads_run(spark: SparkSession, base: str) -> DataFrame:
-    wh = run_warehouse(spark, base, until="fact")
+    wh = run_warehouse(spark, base, until="fact", sources=("texts", "reads"))
     return wh.read_fact().select("text_sk", "text_id", "datetime", "readers")
 
 
 def fact_reads_change_feed_run(spark: SparkSession, base: str) -> DataFrame:
-    wh = run_warehouse(spark, base, until="fact")
+    wh = run_warehouse(spark, base, until="fact", sources=("texts", "reads"))
     return wh.read_loads("gold/fact_reads_changes").select(
         "load_id", "text_id", "datetime", "change_action", "is_update", "readers", "text_sk")
 
 
 def entity_mentions_run(spark: SparkSession, base: str) -> DataFrame:
     """Mentions between the accumulated clean texts and clean names after the last load."""
-    wh = run_warehouse(spark, base, until="clean")
+    wh = run_warehouse(spark, base, until="clean", sources=("texts", "entities"))
     last = max(wh.loads())
     return entity_mentions(wh.read_upto("silver/texts_clean", last), wh.read_upto("silver/entities_clean", last))
