@@ -213,12 +213,20 @@ class Warehouse:
 
         These tables only ever gain rows, so each load writes just its own
         additions; the table after load k is the union of loads up to k.
+        Names and texts are independent and are cleaned side by side.
         """
+        parts = {"entities": self._clean_names, "texts": self._clean_texts}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(fn, k) for src, fn in parts.items() if src in self.sources]:
+                f.result()
+
+    def _clean_names(self, k: int) -> None:
         prev_names = self.read_upto("silver/entities_clean", k - 1)
         names_k = self.read_load("bronze/entities", k).withColumn("load_id", F.lit(k).cast("bigint"))
         new_names = dedup.clean_entities(names_k).join(prev_names.select("name"), "name", "left_anti")
         self.write(new_names, "silver/entities_clean", k)
 
+    def _clean_texts(self, k: int) -> None:
         prev_texts = self.read_upto("silver/texts_clean", k - 1)
         rows_k = (self.read_load("bronze/texts", k).withColumn("load_id", F.lit(k).cast("bigint"))
                   .withColumn("text_key", dedup.text_digest(strip_text("text"))))
