@@ -66,8 +66,33 @@ g AS (SELECT l.load_id, x.source FROM l CROSS JOIN (VALUES ('texts'), ('reads'),
 SELECT g.load_id, g.source, coalesce(d.n, 0) AS delta_rows FROM g LEFT JOIN d USING (load_id, source)
 """
 
+def _warehouse_run_sql() -> str:
+    from lectern.plans.common_sql import ENTITY_CTE, GOLD_CTES, HOURLY_CTE
+
+    return f"""
+WITH {GOLD_CTES}, {HOURLY_CTE}, {ENTITY_CTE},
+last AS (SELECT max(load_id) AS k FROM (SELECT load_id FROM book_texts UNION SELECT load_id FROM text_reads
+                                         UNION SELECT load_id FROM entity_names))
+SELECT 'bronze' AS layer, 'texts_current_load' AS table_name,
+       (SELECT count(*) FROM book_texts WHERE {VALID_TEXT} AND load_id = (SELECT k FROM last)) AS rows
+UNION ALL SELECT 'bronze', 'reads_current_load',
+       (SELECT count(*) FROM text_reads WHERE {VALID_READ} AND load_id = (SELECT k FROM last))
+UNION ALL SELECT 'bronze', 'entities_current_load',
+       (SELECT count(*) FROM entity_names WHERE load_id = (SELECT k FROM last))
+UNION ALL SELECT 'silver', 'entities_clean', (SELECT count(*) FROM clean_entities)
+UNION ALL SELECT 'silver', 'texts_clean', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'silver', 'texts_enriched', (SELECT count(*) FROM enriched WHERE load_id = (SELECT k FROM last))
+UNION ALL SELECT 'silver', 'texts_stream', (SELECT count(*) FROM state)
+UNION ALL SELECT 'gold', 'dim_text', (SELECT count(*) FROM dim)
+UNION ALL SELECT 'gold', 'fact_reads', (SELECT count(*) FROM hourly)
+"""
+
+
+WAREHOUSE_RUN_SQL = _warehouse_run_sql()
+
 ORACLES = {
     "quarantine_report": QUARANTINE_REPORT_SQL,
+    "warehouse_run": WAREHOUSE_RUN_SQL,
     "land_texts": LAND_TEXTS_SQL,
     "land_reads": LAND_READS_SQL,
     "land_entities": LAND_ENTITIES_SQL,

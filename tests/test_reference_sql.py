@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import entities, gold, labels, landing, reads, texts, warehouse
+from lectern.plans import entities, gold, labels, landing, reads, streams, texts, warehouse
 from lectern.plans.oracles import ORACLES
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import DATA_DIR, odd_dir
@@ -38,6 +38,8 @@ QUERIES = {
     "quarantine_report": landing.quarantine_report,
     "land_texts": landing.land_texts, "land_reads": landing.land_reads, "land_entities": landing.land_entities,
     "land_sources": landing.land_sources, "incremental_load_run": warehouse.incremental_load_run,
+    "warehouse_run": warehouse.warehouse_run, "texts_upsert_stream": streams.texts_upsert_stream,
+    "dim_text_stream_consume": streams.dim_text_stream_consume,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
