@@ -60,6 +60,43 @@ SELECT universo_literario, {utc_date('datetime')} AS read_date, CAST(sum(readers
 FROM lf GROUP BY ALL
 """
 
+FACT_PREFIX_CTE = f"""
+cuts AS (SELECT load_id AS k FROM text_reads UNION SELECT load_id FROM book_texts),
+pv AS (SELECT c.k, v.* FROM cuts c JOIN text_reads v ON v.load_id <= c.k
+       WHERE v.datetime IS NOT NULL AND v.text_id IS NOT NULL AND v.readers IS NOT NULL AND v.readers >= 0),
+p_last AS (SELECT k, etl_source, text_id, datetime, max(load_id) AS l FROM pv GROUP BY ALL),
+p_val AS (SELECT v.k, v.etl_source, v.text_id, v.datetime, max(v.readers) AS r
+          FROM pv v JOIN p_last x ON v.k = x.k AND v.etl_source = x.etl_source AND v.text_id = x.text_id
+                                  AND v.datetime = x.datetime AND v.load_id = x.l
+          GROUP BY ALL),
+p_hourly AS (SELECT k, text_id, datetime, CAST(sum(r) AS BIGINT) AS readers FROM p_val GROUP BY ALL),
+p_last_delta AS (SELECT c.k, d.text_id, d.datetime, max(d.load_id) AS L FROM cuts c JOIN rd d ON d.load_id <= c.k
+                 GROUP BY ALL),
+p_known AS (SELECT c.k, m.id, m.kept_id FROM cuts c
+            JOIN (SELECT id, min(load_id) AS f FROM book_texts WHERE text IS NOT NULL GROUP BY id) t ON t.f <= c.k
+            JOIN idmap m ON m.id = t.id),
+p_fact AS (SELECT h.k, h.text_id, h.datetime, h.readers, a.sk AS text_sk
+           FROM p_hourly h
+           LEFT JOIN p_last_delta x ON x.k = h.k AND x.text_id = h.text_id AND x.datetime = h.datetime
+           LEFT JOIN p_known kn ON kn.k = h.k AND kn.id = h.text_id
+           LEFT JOIN dim_asof a ON a.load_id = x.L AND a.id = kn.kept_id)
+"""
+
+FACT_READS_CHANGE_FEED_SQL = f"""
+WITH {_FACT}, {FACT_PREFIX_CTE},
+pairs AS (SELECT n.k, n.text_id, n.datetime, n.readers, n.text_sk, o.readers AS old_readers,
+                 o.text_sk AS old_sk, o.text_id IS NOT NULL AS had
+          FROM p_fact n LEFT JOIN p_fact o ON o.k = n.k - 1 AND o.text_id = n.text_id AND o.datetime = n.datetime)
+SELECT k AS load_id, text_id, datetime, 'INSERT' AS change_action, false AS is_update, readers, text_sk
+FROM pairs WHERE NOT had
+UNION ALL
+SELECT k, text_id, datetime, 'DELETE', true, old_readers, old_sk FROM pairs
+WHERE had AND (readers IS DISTINCT FROM old_readers OR text_sk IS DISTINCT FROM old_sk)
+UNION ALL
+SELECT k, text_id, datetime, 'INSERT', true, readers, text_sk FROM pairs
+WHERE had AND (readers IS DISTINCT FROM old_readers OR text_sk IS DISTINCT FROM old_sk)
+"""
+
 TOP_TEXTS_BY_READERS_SQL = f"""
 WITH {GOLD_CTES}, {HOURLY_CTE},
 t AS (SELECT m.kept_id AS id, sum(h.readers) AS readers FROM hourly h JOIN idmap m ON m.id = h.text_id GROUP BY 1),
@@ -88,6 +125,7 @@ ORACLES = {
     "rescore_texts": RESCORE_TEXTS_SQL,
     "dim_text_rescored": DIM_TEXT_RESCORED_SQL,
     "fact_reads": FACT_READS_SQL,
+    "fact_reads_change_feed": FACT_READS_CHANGE_FEED_SQL,
     "daily_readers_by_label": DAILY_READERS_BY_LABEL_SQL,
     "top_texts_by_readers": TOP_TEXTS_BY_READERS_SQL,
     "text_length_stats_by_label": TEXT_LENGTH_STATS_BY_LABEL_SQL,
