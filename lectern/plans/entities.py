@@ -130,3 +130,15 @@ def entity_flags_literal(spark: SparkSession, base: str) -> DataFrame:
     names = dedup.clean_entities(_names(spark, base))
     return entities.add_flag_columns(enriched_texts(spark, base), _flag_names(names),
                                      lambda n: F.lit(False), prefix=FLAG_PREFIX)
+
+
+def entity_first_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Per clean entity name: the load that first listed it, the load of the first clean text
+    mentioning it (NULL when none does), and how many clean texts mention it."""
+    clean, names, m = _mentions(spark, base)
+    per_name = (m.join(clean.select("id", "first_load_id"), "id")
+                 .groupBy("entity").agg(F.min("first_load_id").alias("first_mention_load_id"),
+                                        F.count(F.lit(1)).alias("n_texts")))
+    out = names.select(F.col("name").alias("entity"), "first_load_id").join(per_name, "entity", "left")
+    return out.select("entity", "first_load_id", "first_mention_load_id",
+                      F.coalesce("n_texts", F.lit(0)).cast("bigint").alias("n_texts"))

@@ -58,7 +58,15 @@ FROM clean_entities e LEFT JOIN mentions mn ON mn.entity = e.name LEFT JOIN att
 GROUP BY e.name
 """
 
+ENTITY_FIRST_MENTIONS_SQL = f"""
+WITH {_M}
+SELECT e.name AS entity, e.first_load_id, min(c.first_load_id) AS first_mention_load_id, count(c.id) AS n_texts
+FROM clean_entities e LEFT JOIN mentions m ON m.entity = e.name LEFT JOIN clean c ON c.id = m.id
+GROUP BY e.name, e.first_load_id
+"""
+
 ORACLES = {
+    "entity_first_mentions": ENTITY_FIRST_MENTIONS_SQL,
     "normalize_entity_names": NORMALIZE_ENTITY_NAMES_SQL,
     "clean_entities": CLEAN_ENTITIES_SQL,
     "entity_quality_report": ENTITY_QUALITY_REPORT_SQL,

@@ -41,6 +41,7 @@ QUERIES = {
     "warehouse_run": warehouse.warehouse_run, "texts_upsert_stream": streams.texts_upsert_stream,
     "dim_text_stream_consume": streams.dim_text_stream_consume,
     "fact_reads_change_feed": gold.fact_reads_change_feed,
+    "entity_first_mentions": entities.entity_first_mentions,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
