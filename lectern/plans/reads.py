@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.keys import hour_of_day, utc_date
 from lectern.operators import dedup, readership
 from lectern.operators.readership import REPORT_KEY
-from lectern.operators.snapshots import deltas_by_load
+from lectern.operators.snapshots import deltas_by_load, removed_by_load
 from lectern.sources.tables import read_source
 
 READ_TUPLE = ["datetime", "readers", "text_id", "__index_level_0__"]
@@ -176,3 +176,18 @@ def approx_distinct_texts_per_day(spark: SparkSession, base: str) -> DataFrame:
     hourly = readership.hourly_readers(_reads(spark, base))
     return hourly.groupBy(utc_date("datetime").alias("read_date")).agg(
         F.approx_count_distinct("text_id", rsd=0.01).alias("n_texts"))
+
+
+def export_file_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per load and export file: valid rows, texts and hours it reports, its hour range, and the
+    report keys it held in the previous load but no longer reports (rows that vanished)."""
+    valid = readership.valid_reads(_reads(spark, base))
+    cover = valid.groupBy("load_id", "etl_source").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("text_id").alias("n_texts"),
+        F.countDistinct("datetime").alias("n_hours"), F.min("datetime").alias("first_hour"),
+        F.max("datetime").alias("last_hour"))
+    gone = (removed_by_load(valid, REPORT_KEY).groupBy("load_id", "etl_source")
+            .agg(F.count(F.lit(1)).alias("vanished_keys")))
+    out = cover.join(gone, ["load_id", "etl_source"], "left")
+    return out.select("load_id", "etl_source", "rows", "n_texts", "n_hours", "first_hour", "last_hour",
+                      F.coalesce("vanished_keys", F.lit(0)).cast("bigint").alias("vanished_keys"))

@@ -116,7 +116,25 @@ SELECT id, datetime AS peak_hour, CAST(readers AS BIGINT) AS peak_readers FROM a
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY readers DESC, datetime) = 1
 """
 
+EXPORT_FILE_COVERAGE_SQL = f"""
+WITH v AS (SELECT * FROM text_reads WHERE {VALID_READS}),
+k AS (SELECT DISTINCT load_id, etl_source, text_id, datetime FROM v),
+loads AS (SELECT DISTINCT load_id FROM v),
+gone AS (SELECT p.load_id + 1 AS load_id, p.etl_source, count(*) AS vanished_keys FROM k p
+         WHERE p.load_id + 1 IN (SELECT load_id FROM loads)
+           AND NOT EXISTS (SELECT 1 FROM k c WHERE c.load_id = p.load_id + 1 AND c.etl_source = p.etl_source
+                             AND c.text_id = p.text_id AND c.datetime = p.datetime)
+         GROUP BY ALL),
+cover AS (SELECT load_id, etl_source, count(*) AS rows, count(DISTINCT text_id) AS n_texts,
+                 count(DISTINCT datetime) AS n_hours, min(datetime) AS first_hour, max(datetime) AS last_hour
+          FROM v GROUP BY ALL)
+SELECT c.load_id, c.etl_source, c.rows, c.n_texts, c.n_hours, c.first_hour, c.last_hour,
+       coalesce(g.vanished_keys, 0) AS vanished_keys
+FROM cover c LEFT JOIN gone g USING (load_id, etl_source)
+"""
+
 ORACLES = {
+    "export_file_coverage": EXPORT_FILE_COVERAGE_SQL,
     "hourly_readers": HOURLY_READERS_SQL,
     "snapshot_delta_reads": SNAPSHOT_DELTA_READS_SQL,
     "hourly_profile": HOURLY_PROFILE_SQL,

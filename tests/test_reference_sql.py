@@ -42,6 +42,7 @@ QUERIES = {
     "dim_text_stream_consume": streams.dim_text_stream_consume,
     "fact_reads_change_feed": gold.fact_reads_change_feed,
     "entity_first_mentions": entities.entity_first_mentions,
+    "export_file_coverage": reads.export_file_coverage,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
