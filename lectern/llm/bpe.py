@@ -55,7 +55,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "ids")
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = codec(ranks)
         for b in batches:
-            ids = [enc.encode_to_numpy(x, disallowed_special=()) for x in b.column(b.num_columns - 1).to_pylist()]
+            ids = [enc.encode_to_numpy(x.as_py(), disallowed_special=()) for x in b.column(b.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], _lists(ids)], names=[*b.schema.names[:-1], out])
 
     joined = _long_ids(long.select("_key", "_text"), ranks).withColumnRenamed("ids", out)
@@ -142,7 +142,8 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded"
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = codec(ranks)
         for b in batches:
-            raw = [enc.decode_bytes(x or []) for x in b.column(place).to_pylist()]
+            rows = b.column(place)
+            raw = [enc.decode_bytes(x.values.to_pylist() if x.is_valid else []) for x in rows]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(raw, pa.binary())], names=[*b.schema.names, out])
 
     return docs.mapInArrow(whole, schema)
