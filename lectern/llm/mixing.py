@@ -83,7 +83,7 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: int
 
     Empty documents take nothing; repeated rows count as documents of their
     own; columns named like an added one are replaced; an empty table stays empty.  One row per source and shard reaches the
-    driver, at most ``MAX_SHARDS`` for a source.
+    driver, at most ``MAX_SHARDS`` for a source, and goes back to the tasks.
     """
     spark = docs.sparkSession
     docs = docs.drop("source_size", "target", "passes", "head", "taken")
@@ -98,14 +98,14 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: int
         [(s, n, float(t), int(k)) for (s, n), t, k in zip(sums, targets, shards)],
         "_s string, source_size long, target double, _shards int")
     order = F.xxhash64(F.lit(seed), F.col(key))
-    placed = (docs.withColumn("_s", name).join(sources, "_s")
+    placed = (docs.withColumn("_s", name).join(F.broadcast(sources), "_s")
               .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.col("_shards")).cast("int")))
     cells = placed.groupBy("_s", "_shard").agg(F.sum(size).alias("n")).collect()
     quotas = spark.createDataFrame(_shard_quotas(sums, targets, cells, most), "_s string, _shard int, _blocks long, _quota long")
     line = Window.partitionBy("_s", "_shard").orderBy(order, key, size)
     end = F.sum(size).over(line.rowsBetween(Window.unboundedPreceding, 0))
     full = F.when((F.col("_blocks") > 0) & (F.col(size) > 0), F.floor(F.col("_quota") / F.col("_blocks"))).otherwise(F.lit(0))
-    return (placed.join(quotas, ["_s", "_shard"])
+    return (placed.join(F.broadcast(quotas), ["_s", "_shard"])
             .withColumn("_end", end)
             .withColumn("passes", full.cast("long"))
             .withColumn("_cut", (F.col("_quota") - F.col("passes") * F.col("_blocks")) * BLOCK_WORDS)
