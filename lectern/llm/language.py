@@ -125,7 +125,7 @@ def fit(docs: DataFrame, ranks: bytes, text: str = "text", lang: str = "lang", k
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     cuts = (rows.select("lang", "h").withColumn("n", first).where(F.col("n") <= per_language)
             .groupBy("lang").agg(F.max("h").alias("cut")))
-    sample = rows.join(cuts, "lang").where("h <= cut").select("lang", "text")
+    sample = rows.join(F.broadcast(cuts), "lang").where("h <= cut").select("lang", "text")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         counts: dict[bytes, int] = {}
