@@ -156,14 +156,15 @@ def _link_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links between documents whose signatures are alike, found by branching on minwise tokens."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    tokens = sets.select("id", "tokens")
     nodes = (sets.select("id", "tokens", tree.alias("tree"))
-             .select("id", "tokens", F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("node")))
+             .select("id", F.xxhash64("tree", F.get("tokens", F.col("tree"))).alias("node")))
     settled = None
     for depth in range(DEPTH):
         counts = nodes.groupBy("node").count()
         few = nodes.join(counts.where(F.col("count").between(2, NODE)), "node").select("id", "node")
         settled = few if settled is None else settled.unionByName(few)
-        many = cut_lineage(nodes.join(counts.where(F.col("count") > NODE), "node").select("id", "tokens", "node"))
+        many = cut_lineage(nodes.join(counts.where(F.col("count") > NODE), "node").join(tokens, "id").select("id", "tokens", "node"))
         if many.isEmpty():
             many = None
             break
@@ -171,8 +172,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
             branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
             chosen = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
             nodes = (many.select("id", "tokens", "node", branch.alias("branch"))
-                     .select("id", "tokens", F.xxhash64("node", "branch", F.get("tokens", chosen)).alias("node")))
-    members = settled.join(sets.select("id", "tokens"), "id")
+                     .select("id", F.xxhash64("node", "branch", F.get("tokens", chosen)).alias("node")))
+    members = settled.join(tokens, "id")
     links = (members.repartition("node").sortWithinPartitions("node")
              .mapInPandas(_link_signatures, "a long, b long"))
     if many is not None:
