@@ -30,6 +30,8 @@ NODE, DEPTH, BRANCHES = 1000, 3, 2
 #: Largest cluster compared as one; larger ones are compared in overlapping parts.
 CLUSTER, HUBS = 4096, 32
 KEPT_WORDS = 400_000
+#: Hash slots of the ids in clusters go to all tasks, so that most other texts stay where they are.
+SLOTS = 1 << 20
 _A, _B = np.random.default_rng(11).integers(1, 2 ** 63, (2, TOKENS, 1), np.uint64)
 _A |= np.uint64(1)
 
@@ -226,8 +228,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     sets = cut_lineage(described.where("n > 0 and id is not null").groupBy("same")
                        .agg(F.min(F.struct("id", "tokens")).alias("x")).select("same", "x.id", "x.tokens"))
     clusters = connected(_candidates(sets))
-    parts = _parts(clusters, sets)
-    together = rows.join(parts, "id").repartition("part").sortWithinPartitions("part")
+    parts = cut_lineage(_parts(clusters, sets))
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    taken = parts.select(slot.alias("slot")).distinct()
+    near = rows.withColumn("slot", slot).join(F.broadcast(taken), "slot", "left_semi").drop("slot")
+    together = near.join(parts, "id").repartition("part").sortWithinPartitions("part")
     groups = connected(cut_lineage(together.mapInPandas(_link_texts, "a long, b long")))
     of_set = sets.join(groups, "id", "left").select("same", F.coalesce("root", "id").alias("root"))
     component = F.when(F.col("n") > 0, F.coalesce("root", "id")).otherwise(F.col("id"))
