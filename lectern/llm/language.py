@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PIECE, STRETCH = 8, 32
 DOCS_PER_LANGUAGE = 1000
 ROUNDS, PRIOR, LEAST = 4, 0.01, 1e-8
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 UNKNOWN = "und"
 _BLANK = bytes(i if chr(i).isalpha() or i > 127 else 32 for i in range(128)) + bytes(range(128, 256))
 
@@ -61,7 +61,7 @@ def _by_length(stretches: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]
     lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
     for length in np.unique(lengths):
         which = np.flatnonzero(lengths == length)
-        for part in np.array_split(which, len(which) // 50_000 + 1):
+        for part in np.array_split(which, len(which) // 10_000 + 1):
             yield part, np.frombuffer(b"".join([stretches[i] for i in part]), np.uint8).reshape(-1, length)
 
 

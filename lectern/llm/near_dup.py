@@ -29,7 +29,7 @@ TREES = 7
 NODE, DEPTH, BRANCHES = 1000, 3, 2
 #: Largest cluster compared as one; larger ones are compared in overlapping parts.
 CLUSTER, HUBS = 4096, 32
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 #: Hash slots of the ids in clusters go to all tasks, so that most other texts stay where they are.
 SLOTS = 1 << 20
 _A, _B = np.random.default_rng(11).integers(1, 2 ** 63, (2, TOKENS, 1), np.uint64)
