@@ -42,13 +42,15 @@ def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_
     An id with no current version gets its first one.  An id whose label
     differs from its current version's (NULL compared as a value) gets a new
     current version and the old one expires.  An unchanged label adds
-    nothing, so replaying a load is a no-op.  Expiry and new versions are
+    nothing, nor does a change from a load that is no newer than the current
+    version's, so any load can be replayed at any time.  Expiry and new versions are
     one DataFrame, written as one change.
     """
     current = dim.where("is_effective").select("id", F.col("universo_literario").alias("_cur"),
-                                               F.lit(True).alias("_has"))
+                                               F.col("load_id").alias("_since"), F.lit(True).alias("_has"))
     cand = after_images.select("id", "text", "universo_literario").join(current, "id", "left")
-    changed = cand.where(F.col("_has").isNull() | ~F.col("universo_literario").eqNullSafe(F.col("_cur")))
+    newer = ~F.col("universo_literario").eqNullSafe(F.col("_cur")) & (F.col("_since") < load_id)
+    changed = cand.where(F.col("_has").isNull() | newer)
     start = dim.agg(F.max("sk")).first()[0] or 0
     new_versions = assign_surrogate_keys(
         changed.select("id", "text", "universo_literario", F.lit(load_id).cast("bigint").alias("load_id")),

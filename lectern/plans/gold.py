@@ -219,26 +219,28 @@ def fact_reads_change_feed(spark: SparkSession, base: str) -> DataFrame:
     return out.select("load_id", "text_id", "datetime", "change_action", "is_update", "readers", "text_sk")
 
 
-def _labelled_fact(d: Deliveries) -> DataFrame:
-    """Fact rows with the current label of their text's kept id and a counting key."""
-    frames = gold_frames(d)
-    f = fact(d, frames["dim"])
-    cur = frames["dim"].where("is_effective").select(F.col("id").alias("_kept"), "universo_literario")
-    m = d.id_map.select(F.col("id").alias("text_id"), F.col("kept_id").alias("_kept"))
-    return (join_hot_key(f, m, ["text_id"], "left").join(cur, "_kept", "left")
-             .withColumn("_text", F.coalesce("_kept", "text_id")))
+def _labelled_hours(d: Deliveries) -> DataFrame:
+    """Hourly readers with the current label of their text's kept id and a counting key.
+
+    Labels meet the id map first, both small, so the readers are joined once.
+    """
+    current = upsert_state(enrich(d)).select(F.col("id").alias("_kept"), "universo_literario")
+    labels = (d.id_map.select(F.col("id").alias("text_id"), F.col("kept_id").alias("_kept"))
+              .join(current, "_kept", "left"))
+    return (readership.hourly_readers(d.reads).join(labels, "text_id", "left")
+            .withColumn("_text", F.coalesce("_kept", "text_id")))
 
 
 def daily_readers_by_label(spark: SparkSession, base: str) -> DataFrame:
     """Readers per universe and UTC day; unknown texts and NULL labels form the NULL group."""
-    f = _labelled_fact(Deliveries(spark, base))
+    f = _labelled_hours(Deliveries(spark, base))
     return f.groupBy("universo_literario", utc_date("datetime").alias("read_date")).agg(
         F.sum("readers").alias("readers"), F.countDistinct("_text").alias("n_texts"))
 
 
 def approx_reader_quantiles_by_label(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hourly readers per universe."""
-    f = _labelled_fact(Deliveries(spark, base))
+    f = _labelled_hours(Deliveries(spark, base))
     q = F.percentile_approx("readers", [0.5, 0.9, 0.99], 10000)
     g = f.groupBy("universo_literario").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
     return g.select("universo_literario", "n_rows", F.col("_q")[0].alias("p50"),

@@ -16,6 +16,16 @@ FROM resolved a JOIN resolved b ON a.id = b.id AND b.load_id = a.load_id + 1
 WHERE a.universo_literario IS DISTINCT FROM b.universo_literario
 """
 
+TEXT_LABEL_HISTORY_SQL = f"""
+WITH {RESOLVED_CTE},
+earlier AS (SELECT a.id, a.load_id, a.universo_literario, max(b.load_id) AS other
+            FROM resolved a LEFT JOIN resolved b ON a.id = b.id AND b.load_id < a.load_id
+                 AND a.universo_literario IS DISTINCT FROM b.universo_literario GROUP BY ALL)
+SELECT e.id, e.load_id, e.universo_literario, min(r.load_id) AS changed_load_id
+FROM earlier e JOIN resolved r ON r.id = e.id AND r.load_id <= e.load_id AND r.load_id > coalesce(e.other, -1)
+GROUP BY ALL
+"""
+
 LABEL_DISTRIBUTION_BY_LOAD_SQL = f"""
 WITH {RESOLVED_CTE}
 SELECT load_id, universo_literario, count(*) AS n_texts,
@@ -44,6 +54,7 @@ ORACLES = {
     "decode_label": DECODE_LABEL_SQL,
     "resolved_predictions": RESOLVED_PREDICTIONS_SQL,
     "label_changes_between_loads": LABEL_CHANGES_BETWEEN_LOADS_SQL,
+    "text_label_history": TEXT_LABEL_HISTORY_SQL,
     "label_distribution_by_load": LABEL_DISTRIBUTION_BY_LOAD_SQL,
     "prediction_accuracy_by_load": PREDICTION_ACCURACY_BY_LOAD_SQL,
 }

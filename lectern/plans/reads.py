@@ -180,7 +180,8 @@ def approx_distinct_texts_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def export_file_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per load and export file: valid rows, texts and hours it reports, its hour range, and the
-    report keys it held in the previous load but no longer reports (rows that vanished)."""
+    report keys it held in the previous load but no longer reports (rows that vanished).  A file
+    missing from a load has 0 rows there, and all its keys vanished."""
     valid = readership.valid_reads(_reads(spark, base))
     cover = valid.groupBy("load_id", "etl_source").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("text_id").alias("n_texts"),
@@ -188,6 +189,6 @@ def export_file_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.max("datetime").alias("last_hour"))
     gone = (removed_by_load(valid, REPORT_KEY).groupBy("load_id", "etl_source")
             .agg(F.count(F.lit(1)).alias("vanished_keys")))
-    out = cover.join(gone, ["load_id", "etl_source"], "left")
+    out = cover.join(gone, ["load_id", "etl_source"], "full_outer").fillna(0, ["rows", "n_texts", "n_hours"])
     return out.select("load_id", "etl_source", "rows", "n_texts", "n_hours", "first_hour", "last_hour",
                       F.coalesce("vanished_keys", F.lit(0)).cast("bigint").alias("vanished_keys"))

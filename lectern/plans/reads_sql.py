@@ -128,9 +128,10 @@ gone AS (SELECT p.load_id + 1 AS load_id, p.etl_source, count(*) AS vanished_key
 cover AS (SELECT load_id, etl_source, count(*) AS rows, count(DISTINCT text_id) AS n_texts,
                  count(DISTINCT datetime) AS n_hours, min(datetime) AS first_hour, max(datetime) AS last_hour
           FROM v GROUP BY ALL)
-SELECT c.load_id, c.etl_source, c.rows, c.n_texts, c.n_hours, c.first_hour, c.last_hour,
+SELECT load_id, etl_source, coalesce(c.rows, 0) AS rows, coalesce(c.n_texts, 0) AS n_texts,
+       coalesce(c.n_hours, 0) AS n_hours, c.first_hour, c.last_hour,
        coalesce(g.vanished_keys, 0) AS vanished_keys
-FROM cover c LEFT JOIN gone g USING (load_id, etl_source)
+FROM cover c FULL JOIN gone g USING (load_id, etl_source)
 """
 
 ORACLES = {

@@ -228,7 +228,7 @@ class Warehouse:
 
     def _clean_texts(self, k: int) -> None:
         prev_texts = self.read_upto("silver/texts_clean", k - 1)
-        rows_k = (self.read_load("bronze/texts", k).withColumn("load_id", F.lit(k).cast("bigint"))
+        rows_k = (self.delivered_texts(k).withColumn("load_id", F.lit(k).cast("bigint"))
                   .withColumn("text_key", dedup.text_digest(strip_text("text"))))
         fresh = rows_k.join(prev_texts.select("text_key"), "text_key", "left_anti").drop("text_key")
         new_texts = dedup.clean_texts(fresh).withColumn("text_key", dedup.text_digest("text"))
@@ -241,9 +241,16 @@ class Warehouse:
         new_map = new_ids.join(texts_k.select(F.col("id").alias("kept_id"), "text_key"), "text_key")
         self.write(new_map.select("id", "kept_id"), "silver/text_id_map", k)
 
+    def delivered_texts(self, k: int) -> DataFrame:
+        """Load k's texts that have a body, whatever their id looks like; quarantine only guards bronze."""
+        return self.raw("texts", k).where(F.col("text").isNotNull())
+
     def enrich(self, k: int) -> None:
         """The clean texts load k delivered, labelled with classifier run k."""
-        delta = self.read_load("silver/texts_delta", k).where(F.col("text").isNotNull())
+        delta = self.delivered_texts(k).select("id", "text").distinct()
+        older = [j for j in self.loads() if j < k]
+        if older:
+            delta = delta.join(self.delivered_texts(older[-1]).select("id", "text"), ["id", "text"], "left_anti")
         id_map = self.read_upto("silver/text_id_map", k)
         kept = delta.join(id_map, "id").select(F.col("kept_id").alias("id")).distinct()
         clean = self.read_upto("silver/texts_clean", k).select("id", "text", "etl_created_at", "etl_source")

@@ -98,6 +98,9 @@ def test_scd2_multi_batch_scenario(spark):
             (5, "a", "got", True)]
     assert rows(dim, "sk", "id", "universo_literario", "is_effective") == want
     assert rows(replay, "sk", "id", "universo_literario", "is_effective") == want
+    old = dimension.scd2_apply(dim, img([("a", "ta", "got"), ("b", "tb", "lotr")]), 1, t[1])
+    old = dimension.scd2_apply(old, img([("a", "ta", "hp"), ("b", "tb", "lotr"), ("c", "tc", "hp")]), 2, t[2])
+    assert rows(old, "sk", "id", "universo_literario", "is_effective") == want
     cur = dim.where("is_effective").groupBy("id").count()
     assert cur.where("count <> 1").count() == 0
 

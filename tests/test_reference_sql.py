@@ -26,6 +26,7 @@ QUERIES = {
     "entity_cooccurrence": entities.entity_cooccurrence, "readers_by_entity": entities.readers_by_entity,
     "decode_label": labels.decode_label_query, "resolved_predictions": labels.resolved_predictions,
     "label_changes_between_loads": labels.label_changes_between_loads,
+    "text_label_history": labels.text_label_history,
     "label_distribution_by_load": labels.label_distribution_by_load,
     "prediction_accuracy_by_load": labels.prediction_accuracy_by_load,
     "enrich_texts": gold.enriched_texts, "texts_upsert": gold.texts_upsert,

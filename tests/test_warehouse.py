@@ -1,8 +1,9 @@
 """The load-by-load warehouse run equals the whole-history queries, also after a stop and restart."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lectern.plans import gold, streams
+from lectern.plans import gold, reads, streams, warehouse
 from lectern.plans.warehouse import StopRequested, Warehouse, incremental_load_run
 from tests.compare import diff, rows_of_spark
 from tests.conftest import odd_dir
@@ -98,3 +99,24 @@ def test_rescored_run_equals_whole_history(spark, small_dir, tmp_path):
     wh.run(until="dim")
     got = rows_of_spark(wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id"))
     assert got == rows_of_spark(gold.dim_text_rescored(spark, small_dir))
+
+
+def test_unusual_ids_and_vanished_files(spark, small_dir, tmp_path):
+    """A text whose id is no content hash reaches silver and gold; a file that a load lacks is reported."""
+    for table in ("book_texts", "text_reads", "entity_names", "text_labels", "text_predictions"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        if table == "book_texts":
+            # Made up for the test: one more text under an id of another form.
+            extra = rows.where("text is not null").limit(1).withColumns({"id": F.lit("draft-7"), "text": F.lit("a new draft")})
+            rows = rows.unionByName(extra)
+        if table == "text_reads":
+            name = rows.where("load_id = 1").agg(F.min("etl_source")).first()[0]
+            rows = rows.where((F.col("load_id") != 2) | (F.col("etl_source") != name))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    base = str(tmp_path)
+    assert warehouse.enrich_texts_run(spark, base).where("id = 'draft-7'").count() == 1
+    current = warehouse.dim_text_scd2_run(spark, base).where("is_effective").select("id", "universo_literario")
+    assert current.where("id = 'draft-7'").count() == 1
+    assert current.exceptAll(gold.dim_text_current(spark, base).select("id", "universo_literario")).count() == 0
+    gone = reads.export_file_coverage(spark, base).where((F.col("load_id") == 2) & (F.col("etl_source") == name)).first()
+    assert gone["rows"] == 0 and gone["vanished_keys"] > 0
