@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
@@ -39,7 +39,6 @@ from lectern.functions.text import strip_text
 from lectern.operators import dedup, dimension, merge, predictions
 from lectern.operators.changes import change_feed
 from lectern.operators.entities import entity_mentions
-from lectern.operators.joins import join_hot_key
 from lectern.operators.loads import load_ids
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
@@ -82,7 +81,7 @@ SCHEMAS = {
                                     ("changed", B)),
     "gold/dim_text": _schema(("sk", L), ("id", S), ("text", S), ("universo_literario", S),
                              ("effective_from", T), ("is_effective", B), ("load_id", L)),
-    "gold/fact_reads": _schema(("text_sk", L), ("text_id", S), ("datetime", T), ("readers", L)),
+    "gold/fact_reads": _schema(("text_sk", L), ("text_id", S), ("datetime", T), ("readers", L), ("load_id", L)),
     "gold/fact_reads_changes": _schema(("text_id", S), ("datetime", T), ("change_action", S),
                                        ("is_update", B), ("readers", L), ("text_sk", L)),
 }
@@ -105,8 +104,6 @@ class Warehouse:
         self.sources = tuple(sources)
         # Markers of a run over some sources only are kept apart from full runs.
         self.tag = "" if set(self.sources) == set(SOURCES) else "_" + "_".join(sorted(self.sources))
-        # Rows of a load that arrived another way (a stream batch) replace the delivered table's.
-        self.incoming: dict[str, DataFrame] = {}
         # Files written per fact date: each date is spread over this many tasks by text id.
         self.files_per_date = 1
 
@@ -171,8 +168,6 @@ class Warehouse:
                 f.result()
 
     def raw(self, source: str, k: int) -> DataFrame:
-        if source in self.incoming:
-            return self.incoming[source]
         return read_source(self.spark, self.base, SOURCES[source]).where(F.col("load_id") == k)
 
     def loads(self) -> list[int]:
@@ -297,12 +292,7 @@ class Warehouse:
         staging = self.path("gold/_staging/fact_reads", k)
         if not is_committed(self.spark, staging):
             self._stage_fact(k, staging)
-        staged = self.spark.read.parquet(staging)
-        if not staged.isEmpty():
-            spread = F.pmod(F.xxhash64("text_id"), F.lit(self.files_per_date))
-            (staged.repartition(F.col("read_date"), spread)
-                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("read_date").parquet(self.path("gold/fact_reads")))
+        self._replace_dates(staging)
 
     def reports(self, k: int) -> None:
         """Fold load k's readership into the latest report per (file, text, hour), flagging changes."""
@@ -315,41 +305,81 @@ class Warehouse:
         self.write(j.select(*REPORT_KEY, F.coalesce("_new", "readers").alias("readers"), changed.alias("changed")),
                    "silver/reads_reports", k, "batch")
 
+    def text_keys(self, k: int) -> DataFrame:
+        """For every delivered text id, the dimension versions of its kept id and the loads each holds for."""
+        id_map = self.read_upto("silver/text_id_map", k).select(F.col("id").alias("_delivered"), F.col("kept_id").alias("id"))
+        following = F.lead("load_id").over(Window.partitionBy("id").orderBy("load_id"))
+        versions = self.read_state("gold/dim_text", k).select(
+            "id", F.col("sk").alias("text_sk"), F.col("load_id").alias("_from"), following.alias("_until"))
+        return id_map.join(versions, "id").drop("id")
+
+    def with_text_sk(self, rows: DataFrame, k: int, how: str = "left") -> DataFrame:
+        """Add the key of the version that was current when a row last changed (its ``load_id``), as known after load k."""
+        holds = ((F.col("text_id") == F.col("_delivered")) & (F.col("load_id") >= F.col("_from"))
+                 & (F.col("_until").isNull() | (F.col("load_id") < F.col("_until"))))
+        return rows.join(self.text_keys(k), holds, how).drop("_delivered", "_from", "_until")
+
+    def newly_keyed(self, k: int) -> DataFrame:
+        """Fact rows (text_id, datetime) without a key whose text has arrived since, as a copy of a known one."""
+        orphans = self.read_fact().where("text_sk is null").select("text_id", "datetime", "load_id")
+        return self.with_text_sk(orphans, k, "inner").select("text_id", "datetime")
+
     def _stage_fact(self, k: int, staging: str) -> None:
         """Write the changed fact rows, the fact feed and the merged dates of load k."""
+        key = ["text_id", "datetime"]
         reports = self.read_state("silver/reads_reports", k)
-
-        delta_keys = self.read_load("silver/reads_delta", k).select("text_id", "datetime").distinct()
-        moved = (reports.where("changed").select("text_id", "datetime")
-                 .unionByName(delta_keys).distinct())
-        totals = (reports.join(moved, ["text_id", "datetime"], "left_semi")
-                  .groupBy("text_id", "datetime").agg(F.sum("readers").alias("readers")))
-        id_map = self.read_upto("silver/text_id_map", k).select(F.col("id").alias("text_id"), "kept_id")
-        current = (self.read_state("gold/dim_text", k).where("is_effective")
-                   .select(F.col("id").alias("kept_id"), F.col("sk").alias("_sk_now")))
-        dates = moved.select(utc_date("datetime").alias("read_date")).distinct()
-        existing = self.read_fact().join(dates, "read_date", "left_semi")
-        old = existing.select("text_id", "datetime", F.col("readers").alias("old_readers"),
-                              F.col("text_sk").alias("old_sk"), F.lit(True).alias("had"))
-        keyed = totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), ["text_id", "datetime"], "left")
-        rows = (join_hot_key(keyed, id_map, ["text_id"], "left").join(current, "kept_id", "left")
-                      .join(old, ["text_id", "datetime"], "left")
-                      .select("text_id", "datetime", "readers",
-                              F.when(F.col("_in_delta"), F.col("_sk_now")).otherwise(F.col("old_sk")).alias("text_sk"),
-                              F.coalesce("had", F.lit(False)).alias("had"), "old_readers", "old_sk"))
+        delta_keys = self.read_load("silver/reads_delta", k).select(*key).distinct()
+        moved = (reports.where("changed").select(*key).unionByName(delta_keys)
+                 .unionByName(self.newly_keyed(k)).distinct())
+        totals = reports.join(moved, key, "left_semi").groupBy(*key).agg(F.sum("readers").alias("readers"))
+        old = self._same_dates(moved).select(
+            *key, F.col("readers").alias("old_readers"), F.col("text_sk").alias("old_sk"),
+            F.col("load_id").alias("_old_load"), F.lit(True).alias("had"))
+        this_load = F.lit(k).cast("bigint")
+        dated = (totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), key, "left").join(old, key, "left")
+                 .withColumn("load_id", F.when(F.col("_in_delta"), this_load).otherwise(F.coalesce("_old_load", this_load)))
+                 .withColumn("had", F.coalesce("had", F.lit(False))).drop("_in_delta", "_old_load"))
         changes_path = self.path("gold/_staging/fact_changes", k)
-        rows.write.mode("overwrite").parquet(changes_path)
+        self.with_text_sk(dated, k).write.mode("overwrite").parquet(changes_path)
         rows = self.spark.read.parquet(changes_path)
 
-        before = rows.where("had").select("text_id", "datetime", F.col("old_readers").alias("readers"),
-                                          F.col("old_sk").alias("text_sk"))
-        feed = change_feed(before, rows.select("text_id", "datetime", "readers", "text_sk"),
-                           ["text_id", "datetime"], ["readers", "text_sk"])
+        before = rows.where("had").select(*key, F.col("old_readers").alias("readers"), F.col("old_sk").alias("text_sk"))
+        feed = change_feed(before, rows.select(*key, "readers", "text_sk"), key, ["readers", "text_sk"])
         self.write(feed, "gold/fact_reads_changes", k)
-        kept_rows = existing.join(rows.select("text_id", "datetime"), ["text_id", "datetime"], "left_anti").select(
-            "text_sk", "text_id", "datetime", "readers")
-        merged = kept_rows.unionByName(rows.select("text_sk", "text_id", "datetime", "readers"))
-        merged.withColumn("read_date", utc_date("datetime")).write.mode("overwrite").parquet(staging)
+        self._stage_dates(rows, staging)
+
+    def _same_dates(self, rows: DataFrame) -> DataFrame:
+        """The fact's rows of every date that ``rows`` touch."""
+        dates = rows.select(utc_date("datetime").alias("read_date")).distinct()
+        return self.read_fact().join(dates, "read_date", "left_semi")
+
+    def _stage_dates(self, rows: DataFrame, staging: str) -> None:
+        """Write the dates that ``rows`` touch as they are once ``rows`` replace their former selves."""
+        columns = [f.name for f in SCHEMAS["gold/fact_reads"].fields]
+        others = self._same_dates(rows).join(rows.select("text_id", "datetime"), ["text_id", "datetime"], "left_anti")
+        (others.select(*columns).unionByName(rows.select(*columns))
+         .withColumn("read_date", utc_date("datetime")).write.mode("overwrite").parquet(staging))
+
+    def _replace_dates(self, staging: str) -> None:
+        staged = self.spark.read.parquet(staging)
+        if not staged.isEmpty():
+            spread = F.pmod(F.xxhash64("text_id"), F.lit(self.files_per_date))
+            (staged.repartition(F.col("read_date"), spread)
+                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("read_date").parquet(self.path("gold/fact_reads")))
+
+    def latest_texts(self) -> int:
+        """The last load whose texts are in the dimension; 0 before the first."""
+        return max(self._committed("gold/dim_text", "batch"), default=0)
+
+    def upsert_fact(self, rows: DataFrame, batch: int) -> None:
+        """Put ``rows`` (text_id, datetime, readers, load_id) of a stream's batch into the fact; a replay changes nothing."""
+        staging = self.path("gold/_staging/fact_stream", batch, "batch")
+        if not is_committed(self.spark, staging):
+            changes_path = self.path("gold/_staging/fact_stream_rows", batch, "batch")
+            self.with_text_sk(rows, self.latest_texts()).write.mode("overwrite").parquet(changes_path)
+            self._stage_dates(self.spark.read.parquet(changes_path), staging)
+        self._replace_dates(staging)
 
     def read_fact(self) -> DataFrame:
         p = self.path("gold/fact_reads")
