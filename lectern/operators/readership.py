@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_hot_key
 from lectern.sources.landing import valid_read
 
 REPORT_KEY = ["etl_source", "text_id", "datetime"]
@@ -44,8 +43,7 @@ def hourly_readers(text_reads: DataFrame) -> DataFrame:
 def attribute_to_texts(hourly: DataFrame, id_map: DataFrame) -> DataFrame:
     """Hourly rows credited to the surviving text id; rows of unknown texts are dropped.
 
-    One popular text may hold a large share of the hourly rows, so the join
-    broadcasts a small id map and salts a large one.
+    A text has one row an hour at most, so no text outweighs the others much.
     """
     m = id_map.select(F.col("id").alias("text_id"), F.col("kept_id").alias("id"))
-    return join_hot_key(hourly, m, ["text_id"]).drop("text_id")
+    return hourly.join(m, "text_id").drop("text_id")

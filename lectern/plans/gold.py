@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lectern.functions.keys import utc_date
 from lectern.operators import dedup, dimension, predictions, readership
 from lectern.operators.changes import change_feed, filter_changes
-from lectern.operators.joins import join_hot_key
 from lectern.operators.loads import load_ids
 from lectern.operators.snapshots import deltas_by_load
 from lectern.session import cut_lineage
@@ -129,8 +128,8 @@ def fact(d: Deliveries, dim: DataFrame) -> DataFrame:
     asof = dimension.as_of_loads(dim, d.loads()).select(
         F.col("load_id").alias("_L"), F.col("id").alias("_kept"), F.col("sk").alias("text_sk"))
     m = d.id_map.select(F.col("id").alias("text_id"), F.col("kept_id").alias("_kept"))
-    f = join_hot_key(hourly.join(last, ["text_id", "datetime"], "left"), m, ["text_id"], "left")
-    f = f.join(asof, ["_L", "_kept"], "left")
+    f = (hourly.join(last, ["text_id", "datetime"], "left")
+         .join(m.join(asof, "_kept").drop("_kept"), ["text_id", "_L"], "left"))
     return f.select("text_sk", "text_id", "datetime", "readers")
 
 

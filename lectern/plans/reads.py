@@ -98,8 +98,8 @@ def reads_quality_report(spark: SparkSession, base: str) -> DataFrame:
     all_cols = tr.columns
     distinct_rows = tr.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n")).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("_distinct"))
-    known = tr.where(F.col("text_id").isNotNull()).join(ids, "text_id", "left_anti").groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("orphan_rows"))
+    per_text = tr.where(F.col("text_id").isNotNull()).groupBy("load_id", "text_id").agg(F.count(F.lit(1)).alias("_n"))
+    known = per_text.join(ids, "text_id", "left_anti").groupBy("load_id").agg(F.sum("_n").alias("orphan_rows"))
     shared = (tr.where(F.col("text_id").isNotNull() & F.col("datetime").isNotNull())
                 .groupBy("load_id", "text_id", "datetime").agg(F.countDistinct("etl_source").alias("_f"))
                 .where(F.col("_f") >= 2).groupBy("load_id").agg(F.count(F.lit(1)).alias("shared_keys")))
@@ -134,7 +134,8 @@ def texts_without_reads(spark: SparkSession, base: str) -> DataFrame:
     """Clean texts that no readership row reaches through the id map."""
     bt = read_source(spark, base, "book_texts")
     clean = dedup.clean_texts(bt)
-    read_ids = _attributed(spark, base).select("id").distinct()
+    delivered = readership.valid_reads(_reads(spark, base)).select("text_id").distinct()
+    read_ids = readership.attribute_to_texts(delivered, dedup.text_id_map(bt)).distinct()
     return clean.join(read_ids, "id", "left_anti").select("id", "first_load_id")
 
 

@@ -1,7 +1,6 @@
 """Operators on small hand-built rows, including odd ones (NULLs, repeats, clashes)."""
 
 import datetime as dt
-from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -138,17 +137,3 @@ def test_replace_column_moves_it_last_and_source_counts(spark):
     assert out.columns == ["n", "text"] and out.first()["text"] == "a"
     counts = {r.source: r.rows for r in source_counts({"x": df, "y": df.limit(0)}).collect()}
     assert counts == {"x": 1, "y": 0}
-
-
-@pytest.mark.parametrize("limit", [0, 100])
-def test_hot_key_join_equals_plain_join(spark, limit):
-    from lectern.operators.joins import join_hot_key
-    # One key holds most rows; two big rows have no partner.
-    big = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("none", 2), (None, 3)],
-                                "k string, v int")
-    small = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, w string")
-    for how in ("inner", "left"):
-        got = Counter(map(tuple, join_hot_key(big, small, ["k"], how, max_broadcast_rows=limit, salts=4)
-                          .select("k", "v", "w").collect()))
-        want = Counter(map(tuple, big.join(small, ["k"], how).select("k", "v", "w").collect()))
-        assert got == want
