@@ -27,6 +27,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ from lectern.operators.loads import load_ids
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
 from lectern.schemas import LINEAGE
+from lectern.schemas import SOURCES as TABLES
 from lectern.session import fresh_dir, is_committed, list_subdirs, path_exists, touch_success
 from lectern.sources import landing
+from lectern.sources.files import read_delivery
 from lectern.sources.tables import read_source
 
 SOURCES = {"texts": "book_texts", "reads": "text_reads", "entities": "entity_names"}
@@ -453,6 +456,26 @@ def run_warehouse(spark: SparkSession, base: str, root: str | None = None, until
     return wh
 
 
+def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, loaded_at: datetime, *, texts: str | None = None,
+                   reads: str | None = None, entities: str | None = None) -> Warehouse:
+    """Store one load of raw files as delivered tables under ``base``, then run every unfinished load.
+
+    The files are those that :func:`lectern.sources.files.read_delivery`
+    reads.  Each load has its own folder in each table; one that is already
+    stored stays as it is.  Without ``text_predictions`` texts have no label.
+    """
+    delivered = read_delivery(spark, load_id, loaded_at, texts=texts, reads=reads, entities=entities)
+    for name in [*SOURCES.values(), "text_predictions"]:
+        table = f"{base.rstrip('/')}/{name}.parquet"
+        if name == "text_predictions" and path_exists(spark, table):
+            continue
+        folder = f"{table}/load_id={load_id}"
+        if not is_committed(spark, folder):
+            rows = delivered.get(name, spark.createDataFrame([], TABLES[name]))
+            rows.drop("load_id").write.mode("overwrite").parquet(folder)
+    return run_warehouse(spark, base, root)
+
+
 def incremental_load_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Land every load, write its snapshot deltas and rotate; delta sizes per load and source."""
     wh = Warehouse(spark, root or fresh_dir(spark, "incremental"), base)
