@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.labels import decode_label, encode_label
+from lectern.functions.labels import UNIVERSES
 from lectern.functions.text import TOKEN_PATTERN
 
 NUM_FEATURES = 1 << 18
@@ -38,14 +38,21 @@ def classifier_pipeline() -> Pipeline:
 
 
 def train_classifier(labeled: DataFrame) -> PipelineModel:
-    """Fit on rows of (text, label) with label one of the universes."""
-    return classifier_pipeline().fit(labeled.select("text", encode_label("label").alias("_label")))
+    """Fit on rows of (text, label) with label one of the universes.
+
+    Naive Bayes numbers the classes it meets from 0 without gaps, so only
+    universes with examples get a number.
+    """
+    met = {r["label"] for r in labeled.select("label").distinct().collect()}
+    names = [u for u in UNIVERSES if u in met]
+    number = F.array_position(F.array(*map(F.lit, names)), F.col("label")) - 1
+    fitted = classifier_pipeline().fit(labeled.select("text", number.cast("double").alias("_label")))
+    return PipelineModel([*fitted.stages, IndexToString(inputCol="_prediction", outputCol="_universe", labels=names)])
 
 
 def predict_labels(model: PipelineModel, texts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus ``universo_literario``; NULL for an empty text."""
     keep = keep or ["id"]
-    scored = model.transform(texts.select(*keep, "text"))
-    label = F.when(F.col("text") == "", F.lit(None).cast("string")).otherwise(
-        decode_label(F.col("_prediction").cast("int")))
+    scored = model.transform(texts.select(*dict.fromkeys([*keep, "text"])))
+    label = F.when(F.col("text") == "", F.lit(None).cast("string")).otherwise(F.col("_universe"))
     return scored.select(*keep, label.alias("universo_literario"))
