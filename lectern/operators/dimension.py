@@ -1,10 +1,9 @@
 """Type-2 text dimension: versions with a current flag and stable surrogate keys.
 
 Surrogate keys number versions by (load_id, id).  A global ``row_number``
-would pull every row into one task, so versions are bucketed by
-(load_id, first characters of id); bucket sizes are counted, turned into
-offsets (a table of at most loads x 16^3 rows, broadcast by construction)
-and added to a ``row_number`` within each bucket.  The result equals
+would pull every row into one task, so versions are sorted into ranges of
+like size, whatever the ids look like; the sizes of earlier ranges (one row
+a range) are added to a ``row_number`` within each.  The result equals
 ``row_number() OVER (ORDER BY load_id, id)``.
 """
 
@@ -13,21 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_CHARS = 3
+from lectern.session import cut_lineage
+
 DIM_COLUMNS = ["sk", "id", "text", "universo_literario", "effective_from", "is_effective"]
 
 
 def assign_surrogate_keys(rows: DataFrame, start: int = 0, order_load: str = "load_id",
                           order_id: str = "id") -> DataFrame:
-    """Add ``sk`` = start + rank of (order_load, order_id); pairs must be unique."""
-    b = rows.withColumn("_b", F.substring(order_id, 1, BUCKET_CHARS))
-    counts = b.groupBy(order_load, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(order_load, "_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(order_load, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(order_load, "_b").orderBy(order_id)
-    return (b.join(F.broadcast(offsets), [order_load, "_b"])
-             .withColumn("sk", (F.lit(start) + F.col("_off") + F.row_number().over(within)).cast("bigint"))
-             .drop("_b", "_off"))
+    """Add ``sk`` = start + rank of (order_load, order_id); pairs must be unique.
+
+    The ranges are written before they are counted: a second run of the same
+    plan may draw their bounds elsewhere.
+    """
+    ranged = cut_lineage(rows.repartitionByRange(order_load, order_id).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    within = Window.partitionBy("_range").orderBy(order_load, order_id)
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn("sk", (F.lit(start) + F.col("_off") + F.row_number().over(within)).cast("bigint"))
+            .drop("_range", "_off"))
 
 
 def empty_dimension(spark) -> DataFrame:
@@ -44,25 +48,26 @@ def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_
     current version and the old one expires.  An unchanged label adds
     nothing, nor does a change from a load that is no newer than the current
     version's, so any load can be replayed at any time.  Expiry and new versions are
-    one DataFrame, written as one change.
+    one DataFrame, written as one change.  A ``dim`` without ``text`` stays without it.
     """
+    content = [c for c in ("text", "universo_literario") if c in dim.columns]
     current = dim.where("is_effective").select("id", F.col("universo_literario").alias("_cur"),
                                                F.col("load_id").alias("_since"), F.lit(True).alias("_has"))
-    cand = after_images.select("id", "text", "universo_literario").join(current, "id", "left")
+    cand = after_images.select("id", *content).join(current, "id", "left")
     newer = ~F.col("universo_literario").eqNullSafe(F.col("_cur")) & (F.col("_since") < load_id)
     changed = cand.where(F.col("_has").isNull() | newer)
     start = dim.agg(F.max("sk")).first()[0] or 0
     new_versions = assign_surrogate_keys(
-        changed.select("id", "text", "universo_literario", F.lit(load_id).cast("bigint").alias("load_id")),
+        changed.select("id", *content, F.lit(load_id).cast("bigint").alias("load_id")),
         start=start,
-    ).select("sk", "id", "text", "universo_literario",
+    ).select("sk", "id", *content,
              F.lit(effective_from).cast("timestamp").alias("effective_from"),
              F.lit(True).alias("is_effective"), "load_id")
     expire = changed.where(F.col("_has")).select("id", F.lit(True).alias("_exp"))
     kept = (dim.join(expire, "id", "left")
                .withColumn("is_effective", F.col("is_effective") & F.col("_exp").isNull())
                .drop("_exp"))
-    return kept.select(*DIM_COLUMNS, "load_id").unionByName(new_versions)
+    return kept.select(*dim.columns).unionByName(new_versions)
 
 
 def versions_from_changes(after_images: DataFrame, effective: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def dim_text_stream_consume(spark: SparkSession, base: str, root: str | None = N
     effective = {r[0]: r[1] for r in texts.groupBy("load_id").agg(F.min("etl_created_at")).collect()}
     for group in _split(wh.loads()):
         wh.run(loads=group, until="upsert")
-        state = wh.read_state("silver/texts_stream", group[-1]).select("id", "text")
+        state = wh.stored_texts(group[-1]).select("id", "text")
         jobs.run_dimension_stream(spark, wh.path("silver/texts_stream_changes"), f"{root}/stream",
                                   f"{root}/checkpoint", state, effective)
     dim = VersionedTable(spark, f"{root}/stream/dim", jobs.DIM).latest()

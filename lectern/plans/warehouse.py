@@ -15,10 +15,10 @@ Layout under ``root``::
     silver/{texts,reads,entities}_delta/load_id=k
     silver/{entities_clean,texts_clean,text_id_map}/load_id=k   rows added by load k
     silver/texts_enriched/load_id=k
-    silver/texts_stream/batch=k                  keyed state (upsert)
+    silver/texts_stream/batch=k                  keyed state (upsert): labels; texts stay in texts_clean
     silver/texts_stream_changes/load_id=k        its change feed
     silver/reads_reports/batch=k                 latest report per (file, text, hour)
-    gold/dim_text/batch=k                        type-2 dimension
+    gold/dim_text/batch=k                        type-2 dimension, also without the texts
     gold/fact_reads/read_date=d                  readership fact, by UTC date
     gold/fact_reads_changes/load_id=k            its change feed
     _progress/<step>/load_id=k                   step markers (an empty _SUCCESS file)
@@ -29,6 +29,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,7 +38,7 @@ from pyspark.sql.types import (
 
 from lectern.functions.keys import utc_date
 from lectern.functions.text import strip_text
-from lectern.operators import dedup, dimension, merge, predictions
+from lectern.operators import classify, dedup, dimension, merge, predictions
 from lectern.operators.changes import change_feed
 from lectern.operators.entities import entity_mentions
 from lectern.operators.loads import load_ids
@@ -45,9 +46,9 @@ from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
 from lectern.schemas import LINEAGE
 from lectern.schemas import SOURCES as TABLES
-from lectern.session import fresh_dir, is_committed, list_subdirs, path_exists, touch_success
+from lectern.session import cut_lineage, fresh_dir, is_committed, list_subdirs, path_exists, touch_success
 from lectern.sources import landing
-from lectern.sources.files import read_delivery
+from lectern.sources.files import MALFORMED, read_delivery
 from lectern.sources.tables import read_source
 
 SOURCES = {"texts": "book_texts", "reads": "text_reads", "entities": "entity_names"}
@@ -76,13 +77,12 @@ SCHEMAS = {
     "silver/text_id_map": _schema(("id", S), ("kept_id", S)),
     "silver/texts_enriched": _schema(("id", S), ("text", S), ("etl_created_at", T), ("etl_source", S),
                                      ("universo_literario", S)),
-    "silver/texts_stream": _schema(("id", S), ("text", S), ("etl_created_at", T), ("etl_source", S),
-                                   ("universo_literario", S)),
+    "silver/texts_stream": _schema(("id", S), ("universo_literario", S)),
     "silver/texts_stream_changes": _schema(("id", S), ("change_action", S), ("is_update", B),
                                            ("universo_literario", S)),
     "silver/reads_reports": _schema(("etl_source", S), ("text_id", S), ("datetime", T), ("readers", L),
                                     ("changed", B)),
-    "gold/dim_text": _schema(("sk", L), ("id", S), ("text", S), ("universo_literario", S),
+    "gold/dim_text": _schema(("sk", L), ("id", S), ("universo_literario", S),
                              ("effective_from", T), ("is_effective", B), ("load_id", L)),
     "gold/fact_reads": _schema(("text_sk", L), ("text_id", S), ("datetime", T), ("readers", L), ("load_id", L)),
     "gold/fact_reads_changes": _schema(("text_id", S), ("datetime", T), ("change_action", S),
@@ -96,10 +96,16 @@ class StopRequested(RuntimeError):
 
 
 class Warehouse:
-    """The warehouse over one root folder, fed by the delivered tables under ``base``."""
+    """The warehouse over one root folder, fed by the delivered tables under ``base``.
 
-    def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES), rescore: bool = False):
+    Texts get the labels of ``model`` if there is one, else those of the
+    delivered ``text_predictions``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES), rescore: bool = False,
+                 model: PipelineModel | None = None):
         self.spark = spark
+        self.model = model
         # With rescore, every stored text takes each classifier run's answer, not only new texts.
         self.rescore = rescore
         self.root = root.rstrip("/")
@@ -170,17 +176,20 @@ class Warehouse:
             for f in [pool.submit(work, s) for s in self.sources]:
                 f.result()
 
-    def raw(self, source: str, k: int) -> DataFrame:
-        return read_source(self.spark, self.base, SOURCES[source]).where(F.col("load_id") == k)
+    def raw(self, source: str, k: int, *extra: str) -> DataFrame:
+        return read_source(self.spark, self.base, SOURCES[source], *extra).where(F.col("load_id") == k)
 
     def loads(self) -> list[int]:
         return load_ids(*[read_source(self.spark, self.base, SOURCES[s]) for s in self.sources])
 
     # ----- steps
     def land(self, k: int) -> None:
-        """Validate load k of each source; write its bronze snapshot unless no row is valid."""
+        """Validate load k of each source; write its bronze snapshot unless no row is valid.
+
+        Quarantined texts keep the content of files that are no JSON.
+        """
         def one(source: str) -> None:
-            raw = self.raw(source, k)
+            raw = self.raw(source, k, *([MALFORMED] if source == "texts" else []))
             valid, bad = landing.LANDERS[source](raw)
             ok = F.coalesce(landing.VALID[source](), F.lit(False))
             n_valid, n_bad = raw.agg(F.count_if(ok), F.count_if(~ok)).first()
@@ -244,22 +253,38 @@ class Warehouse:
         return self.raw("texts", k).where(F.col("text").isNotNull())
 
     def enrich(self, k: int) -> None:
-        """The clean texts load k delivered, labelled with classifier run k."""
-        delta = self.delivered_texts(k).select("id", "text").distinct()
-        older = [j for j in self.loads() if j < k]
-        if older:
-            delta = delta.join(self.delivered_texts(older[-1]).select("id", "text"), ["id", "text"], "left_anti")
+        """The clean texts load k delivered, labelled by the model or by classifier run k."""
+        delta = self.delivered_texts(k).select("id", "text").subtract(self.delivered_texts(k - 1).select("id", "text"))
         id_map = self.read_upto("silver/text_id_map", k)
         kept = delta.join(id_map, "id").select(F.col("kept_id").alias("id")).distinct()
         clean = self.read_upto("silver/texts_clean", k).select("id", "text", "etl_created_at", "etl_source")
+        self.write(self.labelled(kept.join(clean, "id"), k), "silver/texts_enriched", k)
+
+    def labelled(self, texts: DataFrame, k: int, how: str = "left") -> DataFrame:
+        """``texts`` with the model's labels, or else joined with the answers of classifier run k."""
+        if self.model is not None:
+            return classify.predict_labels(self.model, texts, keep=texts.columns)
         run = predictions.resolved_predictions(
             read_source(self.spark, self.base, "text_predictions").where(F.col("load_id") == k))
-        out = kept.join(clean, "id").join(run.select("id", "universo_literario"), "id", "left")
-        self.write(out, "silver/texts_enriched", k)
+        return texts.join(run.select("id", "universo_literario"), "id", how)
+
+    def with_text(self, rows: DataFrame, k: int) -> DataFrame:
+        """``rows`` with text and lineage of their id, which are stored once, by the load that brings them."""
+        clean = self.read_upto("silver/texts_clean", k).select("id", "text", "etl_created_at", "etl_source")
+        return rows.join(clean, "id")
+
+    def stored_texts(self, k: int) -> DataFrame:
+        """The keyed texts after load k with their latest labels."""
+        return self.with_text(self.read_state("silver/texts_stream", k), k).select(
+            "id", "text", "etl_created_at", "etl_source", "universo_literario")
+
+    def text_versions(self, k: int) -> DataFrame:
+        """The type-2 dimension after load k, texts included."""
+        return self.with_text(self.read_state("gold/dim_text", k), k).select(*dimension.DIM_COLUMNS)
 
     def upsert(self, k: int) -> None:
         """Merge enriched load k into the keyed state; the feed is written before the state."""
-        source = self.read_load("silver/texts_enriched", k)
+        source = self.read_load("silver/texts_enriched", k).select("id", "universo_literario")
         merge.require_unique_key(source, ["id"])
         prev = self.read_batch("silver/texts_stream", k)
         if self.rescore:
@@ -275,17 +300,13 @@ class Warehouse:
 
     def _rescored_source(self, prev: DataFrame, enriched: DataFrame, k: int) -> DataFrame:
         """New texts as enriched, plus every stored text that run k scored, with that run's label."""
-        run = predictions.resolved_predictions(
-            read_source(self.spark, self.base, "text_predictions").where(F.col("load_id") == k))
         new = enriched.join(prev.select("id"), "id", "left_anti")
-        relabelled = prev.drop("universo_literario").join(run.select("id", "universo_literario"), "id")
+        relabelled = self.labelled(self.with_text(prev.select("id"), k), k, "inner")
         return new.unionByName(relabelled.select(*new.columns))
 
     def dim(self, k: int) -> None:
         """Apply load k's after-images to the type-2 dimension (expiry and versions in one write)."""
-        feed = self.read_load("silver/texts_stream_changes", k).where(F.col("change_action") == "INSERT")
-        state = self.read_state("silver/texts_stream", k)
-        after = feed.select("id", "universo_literario").join(state.select("id", "text"), "id")
+        after = self.read_load("silver/texts_stream_changes", k).where(F.col("change_action") == "INSERT")
         prev = self.read_batch("gold/dim_text", k)
         eff = self.raw("texts", k).agg(F.min("etl_created_at")).first()[0]
         self.write(dimension.scd2_apply(prev, after, k, eff), "gold/dim_text", k, "batch")
@@ -327,11 +348,16 @@ class Warehouse:
         orphans = self.read_fact().where("text_sk is null").select("text_id", "datetime", "load_id")
         return self.with_text_sk(orphans, k, "inner").select("text_id", "datetime")
 
+    def changed_hours(self, k: int) -> DataFrame:
+        """(text_id, datetime) of the valid rows that load k delivers and load k - 1 lacks, the export's index compared too."""
+        now, before = (self.raw("reads", j).where(landing.valid_read()).drop(*LINEAGE, "load_id") for j in (k, k - 1))
+        return now.subtract(before).select("text_id", "datetime").distinct()
+
     def _stage_fact(self, k: int, staging: str) -> None:
         """Write the changed fact rows, the fact feed and the merged dates of load k."""
         key = ["text_id", "datetime"]
         reports = self.read_state("silver/reads_reports", k)
-        delta_keys = self.read_load("silver/reads_delta", k).select(*key).distinct()
+        delta_keys = cut_lineage(self.changed_hours(k))
         moved = (reports.where("changed").select(*key).unionByName(delta_keys)
                  .unionByName(self.newly_keyed(k)).distinct())
         totals = reports.join(moved, key, "left_semi").groupBy(*key).agg(F.sum("readers").alias("readers"))
@@ -449,20 +475,21 @@ class Warehouse:
 
 
 def run_warehouse(spark: SparkSession, base: str, root: str | None = None, until: str = "rotate",
-                  sources=tuple(SOURCES)) -> Warehouse:
+                  sources=tuple(SOURCES), model: PipelineModel | None = None) -> Warehouse:
     """Run (or resume) the warehouse over ``sources`` up to step ``until`` of every load."""
-    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"), base, sources=sources)
+    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"), base, sources=sources, model=model)
     wh.run(until=until)
     return wh
 
 
 def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, loaded_at: datetime, *, texts: str | None = None,
-                   reads: str | None = None, entities: str | None = None) -> Warehouse:
+                   reads: str | None = None, entities: str | None = None, model: PipelineModel | None = None) -> Warehouse:
     """Store one load of raw files as delivered tables under ``base``, then run every unfinished load.
 
     The files are those that :func:`lectern.sources.files.read_delivery`
     reads.  Each load has its own folder in each table; one that is already
-    stored stays as it is.  Without ``text_predictions`` texts have no label.
+    stored stays as it is.  Texts are labelled by ``model``, a trained classifier;
+    without it and without ``text_predictions`` they have no label.
     """
     delivered = read_delivery(spark, load_id, loaded_at, texts=texts, reads=reads, entities=entities)
     for name in [*SOURCES.values(), "text_predictions"]:
@@ -473,7 +500,7 @@ def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, load
         if not is_committed(spark, folder):
             rows = delivered.get(name, spark.createDataFrame([], TABLES[name]))
             rows.drop("load_id").write.mode("overwrite").parquet(folder)
-    return run_warehouse(spark, base, root)
+    return run_warehouse(spark, base, root, model=model)
 
 
 def incremental_load_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -499,7 +526,7 @@ def warehouse_run(spark: SparkSession, base: str, root: str | None = None) -> Da
 def texts_upsert_run(spark: SparkSession, base: str) -> DataFrame:
     """The keyed silver state after the last load, built load by load."""
     wh = run_warehouse(spark, base, until="upsert", sources=("texts",))
-    return wh.read_state("silver/texts_stream", max(wh.loads()))
+    return wh.stored_texts(max(wh.loads()))
 
 
 def texts_change_feed_run(spark: SparkSession, base: str) -> DataFrame:
@@ -516,14 +543,14 @@ def enrich_texts_run(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_text_scd2_run(spark: SparkSession, base: str) -> DataFrame:
     wh = run_warehouse(spark, base, until="dim", sources=("texts",))
-    return wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id")
+    return wh.text_versions(max(wh.loads()))
 
 
 def dim_text_rescored_run(spark: SparkSession, base: str) -> DataFrame:
     """The type-2 dimension when every stored text takes each run's label, built load by load."""
     wh = Warehouse(spark, fresh_dir(spark, "warehouse-rescored"), base, sources=("texts",), rescore=True)
     wh.run(until="dim")
-    return wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id")
+    return wh.text_versions(max(wh.loads()))
 
 
 def fact_reads_run(spark: SparkSession, base: str) -> DataFrame:

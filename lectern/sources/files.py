@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MALFORMED = "malformed"
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet files under ``path`` read with an explicit schema."""
@@ -23,8 +24,11 @@ def scan_json_documents(spark: SparkSession, path: str, schema: StructType) -> D
     """One JSON object per file, possibly spread over many lines.
 
     Without ``multiLine`` a pretty-printed object silently becomes NULL rows.
+    A file that is no JSON gives a row of NULLs with its content in
+    ``malformed``, if ``schema`` has that column.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", MALFORMED).json(path))
 
 
 def scan_text_lines(spark: SparkSession, path: str, column: str = "name") -> DataFrame:
@@ -40,7 +44,7 @@ def add_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     })
 
 
-TEXT_FILE_SCHEMA = "id string, text string"
+TEXT_FILE_SCHEMA = f"id string, text string, {MALFORMED} string"
 
 
 def read_delivery(spark: SparkSession, load_id: int, loaded_at: dt.datetime, *, texts: str | None = None,

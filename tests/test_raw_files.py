@@ -1,27 +1,32 @@
-"""A folder of raw files goes to the gold tables in one call."""
+"""A folder of raw files goes to the gold tables in one call, labelled by a trained model."""
 
 import json
 from datetime import datetime
 
+from lectern.operators.classify import train_classifier
 from lectern.plans.warehouse import run_from_files
 
 
 def test_raw_files_reach_gold(spark, tmp_path):
-    """Made up for the test: two texts, one of them read, and a list of names; the load is then run again."""
+    """Made up for the test: two texts, one of them read, a broken file and a list of names; the load is then run again."""
     raw = tmp_path / "raw"
     (raw / "texts").mkdir(parents=True)
     ids = {"a" * 40: " Ana went home.", "b" * 40: "Nobody stayed."}
     for i, text in ids.items():
         (raw / "texts" / f"{i[0]}.json").write_text(json.dumps({"id": i, "text": text}, indent=2))
+    (raw / "texts" / "broken.json").write_text('{"id": "d", \n "text')
+    model = train_classifier(spark.createDataFrame([("Ana went home", "got"), ("Nobody stayed", "hp")], "text string, label string"))
     (raw / "names.txt").write_text("Ana\n\nBo\n")
     hour = datetime(2010, 8, 1, 5)
     spark.createDataFrame([(hour, 4, "a" * 40, 197), (hour, 2, "c" * 40, 197)],
                           "datetime timestamp, readers long, text_id string, `__index_level_0__` long").write.parquet(f"{raw}/reads")
     for _ in range(2):
         wh = run_from_files(spark, f"{tmp_path}/tables", f"{tmp_path}/warehouse", 1, datetime(2011, 1, 9),
-                            texts=f"{raw}/texts", reads=f"{raw}/reads", entities=f"{raw}/names.txt")
-        dim = {r["id"]: r for r in wh.read_state("gold/dim_text", 1).collect()}
+                            texts=f"{raw}/texts", reads=f"{raw}/reads", entities=f"{raw}/names.txt", model=model)
+        dim = {r["id"]: r for r in wh.text_versions(1).collect()}
         assert {i: r["text"] for i, r in dim.items()} == {i: t.strip() for i, t in ids.items()}
+        assert {i[0]: r["universo_literario"] for i, r in dim.items()} == {"a": "got", "b": "hp"}
+        assert [r["malformed"] for r in spark.read.parquet(wh.path("quarantine/texts", 1)).collect()] == ['{"id": "d", \n "text']
         fact = {(r["text_id"], r["readers"], r["text_sk"]) for r in wh.read_fact().collect()}
         assert fact == {("a" * 40, 4, dim["a" * 40]["sk"]), ("c" * 40, 2, None)}
         assert {r["name"] for r in wh.read_upto("silver/entities_clean", 1).collect()} == {"ANA", "BO"}

@@ -37,7 +37,8 @@ def test_raw_files_round_trip(spark, tmp_path):
     d = read_delivery(spark, 1, T, texts=str(tmp_path / "texts"), reads=str(tmp_path / "export-000-00.parquet"),
                       entities=str(tmp_path / "entities.txt"))
     bt = d["book_texts"]
-    assert bt.columns == [f.name for f in BOOK_TEXTS.fields]
+    assert bt.drop("malformed").columns == [f.name for f in BOOK_TEXTS.fields]
+    assert all(r.malformed is None for r in bt.collect())
     assert sorted(r.text for r in bt.collect()) == sorted(bodies)
     assert all(r.id == hashlib.sha1(r.text.encode()).hexdigest() for r in bt.collect())
     assert all(r.etl_source.startswith("file:") and r.etl_source.endswith(".json") for r in bt.collect())

@@ -12,12 +12,12 @@ from tests.conftest import odd_dir
 def _outputs(wh):
     last = max(wh.loads())
     return {
-        "state": wh.read_state("silver/texts_stream", last),
+        "state": wh.stored_texts(last),
         "feed": wh.read_loads("silver/texts_stream_changes").select(
             "load_id", "id", "change_action", "is_update", "universo_literario"),
         "enriched": wh.read_loads("silver/texts_enriched").select(
             "load_id", "id", "text", "etl_created_at", "etl_source", "universo_literario"),
-        "dim": wh.read_state("gold/dim_text", last).drop("load_id"),
+        "dim": wh.text_versions(last),
         "fact": wh.read_fact().select("text_sk", "text_id", "datetime", "readers"),
         "fact_feed": wh.read_loads("gold/fact_reads_changes").select(
             "load_id", "text_id", "datetime", "change_action", "is_update", "readers", "text_sk"),
@@ -97,7 +97,7 @@ def test_dimension_stream_equals_batch_dimension(spark, small_dir, tmp_path):
 def test_rescored_run_equals_whole_history(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path), small_dir, sources=("texts",), rescore=True)
     wh.run(until="dim")
-    got = rows_of_spark(wh.read_state("gold/dim_text", max(wh.loads())).drop("load_id"))
+    got = rows_of_spark(wh.text_versions(max(wh.loads())))
     assert got == rows_of_spark(gold.dim_text_rescored(spark, small_dir))
 
 
