@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Longest piece, and longest stretch scored at once; a longer word counts as stretches in a row.
@@ -118,14 +118,16 @@ class LanguageModel:
 
 def fit(docs: DataFrame, ranks: bytes, text: str = "text", lang: str = "lang", key: str = "doc_id",
         per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``per_language`` documents of each non-NULL language, taken in hash order."""
+    """Learn from about ``per_language`` documents of each non-NULL language, or all of a smaller one.
+
+    A hash of key and text picks them, so each task settles its own rows and
+    no language is gathered before it is cut down.
+    """
     keys = vocabulary(ranks)
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("h"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    cuts = (rows.select("lang", "h").withColumn("n", first).where(F.col("n") <= per_language)
-            .groupBy("lang").agg(F.max("h").alias("cut")))
-    sample = rows.join(F.broadcast(cuts), "lang").where("h <= cut").select("lang", "text")
+        F.col(lang).alias("lang"), F.col(text).alias("text"), (F.xxhash64(key, text) / 2.0 ** 64 + 0.5).alias("place"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("size") <= per_language).select("lang", "text")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         counts: dict[bytes, int] = {}
