@@ -146,6 +146,20 @@ def test_groups_compared_in_parts(spark, monkeypatch):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
+    for name, value in (("NODE", 60), ("CLUSTER", 100), ("HUBS", 6)):
+        monkeypatch.setattr(near_dup, name, value)
+    template, texts = [f"t{i}" for i in range(180)], {}
+    for k in range(0, 600, 2):
+        own = [f"o{k}-{i}" for i in range(120)]
+        texts[k] = " ".join(template + own)
+        if k % 6 == 0:
+            texts[k + 1] = " ".join(template + own[:84] + [f"p{k}-{i}" for i in range(36)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dup.near_duplicates(docs).collect()}
+    assert got == components(texts) and sum(k != root for k, (_, root) in got.items()) == 100
+
+
 def test_highest_quotients():
     rng = np.random.default_rng(5)
     for _ in range(50):
