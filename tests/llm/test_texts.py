@@ -216,6 +216,14 @@ def test_codes_of_odd_vectors(spark):
     assert got[1] == -1 and got[6] == 0 and got[5] is not None and {got[2], got[3], got[4]} == {None}
 
 
+def test_one_of_each_with_missing_and_repeated_ids(spark, mid_dir):
+    words = {k: [f"{k}{i}" for i in range(60)] for k in "abcd"}
+    rows = [(None, words["a"]), (None, words["b"]), (7, words["c"]), (7, [*words["c"], "more"]), (7, words["d"]), (8, words["a"])]
+    docs = spark.createDataFrame([(k, " ".join(w), "en", "web", 1) for k, w in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, mid_dir).collect()
+    assert sorted(r["text"][0] for r in kept) == list("abcd")
+
+
 def test_pipeline_keeps_columns_and_clean_texts(spark, mid_dir):
     docs = queries.table(spark, mid_dir, "documents")
     sizes = [docs.count()]
