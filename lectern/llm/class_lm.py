@@ -2,8 +2,9 @@
 
 A word's probability is that of its class after the previous one times its own
 share of the class.  Exchange clustering moves each word to the class under
-which the text is likeliest.  Frequent words are clustered one by one, all
-others together with those that share their ending, so every word has a class.
+which the text is likeliest.  It begins with frequent words one by one and all
+others together with those that share their ending; then every word moves by
+its own neighbours.  Words never seen get the class of their ending.
 """
 
 from __future__ import annotations
@@ -16,23 +17,27 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lectern.session import cut_lineage
 
-#: Words clustered one by one, groups of others by ending, and classes.
+#: Words that begin one by one, groups of others by ending, and classes.
 SINGLE, ENDINGS, CLASSES = 1535, 512, 64
 KINDS = 1 + SINGLE + ENDINGS
 ROUNDS = 4
+#: Most times that all words move at once.
+MOVES = 3
 #: Most words whose counts travel with the tasks; the others' are joined.
 CARRIED = 150_000
 KEPT_WORDS = 500_000
 #: What scoring adds to a row before the joined words are counted in.
 ADDED = pa.schema([("n_tokens", pa.int64()), ("_known", pa.int64()), ("_logs", pa.float64()), ("_moves", pa.float64()),
-                   ("_rare", pa.list_(pa.binary())), ("_times", pa.list_(pa.int64()))])
+                   ("_rare", pa.list_(pa.binary())), ("_times", pa.list_(pa.int64())),
+                   ("_left", pa.list_(pa.int32())), ("_right", pa.list_(pa.int32()))])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -44,11 +49,6 @@ def _ending(word: bytes) -> int:
     return 1 + SINGLE + zlib.crc32(word[-2:]) % ENDINGS
 
 
-def _ending_of(word: Column) -> Column:
-    tail = F.when(F.length(word) > 2, F.substring(word, F.length(word) - 1, F.lit(2))).otherwise(word)
-    return (F.crc32(tail) % ENDINGS + 1 + SINGLE).cast("int")
-
-
 class _Places(dict):
     """Numbers the carried words; any other word gives -1."""
 
@@ -60,11 +60,12 @@ class _Places(dict):
 class ClassModel:
     words: list[bytes]  # the carried ones, most frequent first
     counts: np.ndarray
-    vocabulary: DataFrame  # word, n: every training word
+    word_class: np.ndarray  # theirs
+    vocabulary: DataFrame  # word, n, class: every training word
     total: int  # training tokens, ends included
     distinct: int
     ends: int
-    kind_class: np.ndarray
+    kind_class: np.ndarray  # where words began; those never seen stay there
     steps: np.ndarray  # log10 of a class after a class
     class_room: np.ndarray  # log10 of what a class's word counts, each plus one, are divided by
 
@@ -132,10 +133,74 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(held), "n": list(held.values())})
 
 
+def _count_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often a word follows another, by their hashes; 0 stands for an end."""
+    places: dict[bytes | None, int] = {None: 0}
+    waiting, size = [], 0
+
+    def settle() -> pd.DataFrame:
+        ids = np.array([0, *(xxhash.xxh64_intdigest(w, 42) for w in list(places)[1:])], np.uint64).view(np.int64)
+        line = np.array([*waiting, 0], np.int64)
+        pair, n = np.unique(line[:-1] * len(ids) + line[1:], return_counts=True)
+        return pd.DataFrame({"a": ids[pair // len(ids)], "b": ids[pair % len(ids)], "n": n})
+
+    for b in batches:
+        for x in b["text"]:
+            waiting.append(0)
+            waiting.extend([places.setdefault(w, len(places)) for w in tokens(x)])
+            if len(waiting) > 2_000_000:
+                yield settle()
+                waiting.clear()
+                places = {None: 0}
+    if waiting:
+        yield settle()
+
+
+def _move_all(rows: DataFrame, words: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Move every word to the class that suits its neighbours' classes best, as long as the text gets likelier.
+
+    ``words`` has ``id`` and ``class``.  Result: the same with the new classes, and how often classes follow each other.
+    """
+    pairs = cut_lineage(rows.mapInPandas(_count_neighbours, "a long, b long, n long"))
+    end = words.sparkSession.createDataFrame([(0, 0)], "id long, class int")
+    words, best = words.unionByName(end), None
+
+    def likelihood(table: np.ndarray) -> float:
+        return sum(k * (x * np.log(np.maximum(x, 1))).sum() for k, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+
+    for step in range(MOVES + 1):
+        after = pairs.join(words.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"), F.col("class").alias("at")).agg(F.sum("n").alias("n"))
+        before = (pairs.join(words.withColumnRenamed("id", "a"), "a")
+                  .groupBy(F.col("b").alias("id"), (F.col("class") + CLASSES).alias("at")).agg(F.sum("n").alias("n")))
+        near = cut_lineage(after.unionByName(before).groupBy("id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")).join(words, "id"))
+        table = np.zeros((CLASSES, CLASSES))
+        for r in (near.select("class", F.explode(F.arrays_zip("at", "n")).alias("x")).where(F.col("x.at") < CLASSES)
+                  .groupBy("class", "x.at").agg(F.sum("x.n").alias("n")).collect()):
+            table[r["class"], r["at"]] = r["n"]
+        if best is not None and likelihood(table) <= likelihood(best[1]):
+            break
+        best = words, table
+        if step == MOVES:
+            break
+        share = np.log(table + 0.1) - np.log(table.sum(1, keepdims=True) + 1) - np.log(table.sum(0) + 1)
+        worth = np.concatenate([share.T, share])
+
+        def choose(batches: Iterator[pd.DataFrame], worth: np.ndarray = worth) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                held = np.zeros((len(b), 2 * CLASSES))
+                for i, (at, n) in enumerate(zip(b["at"], b["n"])):
+                    held[i, at] = n
+                to = (held @ worth)[:, 1:].argmax(1) + 1
+                yield pd.DataFrame({"id": b["id"], "class": np.where(b["id"] == 0, 0, to)})
+
+        words = cut_lineage(near.select("id", "at", "n").mapInPandas(choose, "id long, class int"))
+    return best
+
+
 def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     """Learn from every word of ``docs``; an end follows each text and counts as a token.
 
-    The driver sees at most ``CARRIED`` words with their counts and
+    The driver sees at most ``CARRIED`` words with their counts and classes and
     ``KINDS ** 2`` pair counts, whatever the number of texts.  NULL texts
     count as empty ones.
     """
@@ -188,21 +253,28 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(KINDS, KINDS)
     own = exchange(pairs)
-    member = np.eye(CLASSES)[own]
-    table = member.T @ pairs @ member
 
-    spread = np.zeros(KINDS)
-    for r in vocabulary.groupBy(_ending_of(F.col("word")).alias("k")).count().collect():
-        spread[r["k"]] += r["count"]
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"id": b["id"], "class": [own[kinds.get(w) or _ending(w)] for w in map(bytes, b["word"])]})
+
+    numbered = vocabulary.withColumn("id", F.xxhash64("word"))
+    classes, table = _move_all(rows, cut_lineage(numbered.select("id", "word").mapInPandas(begin, "id long, class int")))
+    vocabulary = cut_lineage(numbered.join(classes, "id").select("word", "n", "class"))
+    spread = np.zeros(CLASSES)
+    for r in vocabulary.groupBy("class").count().collect():
+        spread[r["class"]] = r["count"]
     distinct = int(spread.sum()) + 1
-    for w in words[:SINGLE]:
-        spread[_ending(w)] -= 1
-    spread[:1 + len(words[:SINGLE])] = 1
+    spread[0] += 1
+    of = {}
+    if least is not None:
+        found = vocabulary.where(F.col("n") >= least).select("word", "class").toArrow()
+        of = dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
     ends = int(pairs[0].sum())
-    return ClassModel(words, np.array([r["n"] for r in known], np.int64), vocabulary,
+    return ClassModel(words, np.array([r["n"] for r in known], np.int64), np.array([of[w] for w in words], np.int64), vocabulary,
                       int(pairs.sum()), distinct if ends else 0, ends, own,
                       np.log10((table + 1) / (table.sum(1, keepdims=True) + CLASSES)),
-                      np.log10(table.sum(0) + spread @ member + 1))
+                      np.log10(table.sum(0) + spread + 1))
 
 
 def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
@@ -215,11 +287,11 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     words, counts, own, steps, room = model.words, model.counts, model.kind_class, model.steps, model.class_room
-    ends = model.ends
+    ends, model_classes = model.ends, model.word_class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _Places(zip(words, range(len(words))))
-        classes = own[np.array([i if i <= SINGLE else _ending(w) for i, w in enumerate(words, 1)] + [0], np.int64)]
+        classes = np.append(model_classes, 0)
         logs = np.append(np.log10(counts + 1.0), 0.0)
         for b in batches:
             out = []
@@ -227,26 +299,44 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
                 found = tokens(x)
                 at = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
                 rare = np.flatnonzero(at < 0)
-                line = classes[at]
                 others = [found[i] for i in rare.tolist()]
-                line[rare] = own[np.fromiter(map(_ending, others), np.int64, len(others))]
-                line = np.concatenate([[0], line, [0]])
                 rest = Counter(others)
+                number = dict(zip(rest, range(-1, -len(rest) - 1, -1)))
+                line = classes[at]
+                line[rare] = [number[w] for w in others]
+                left, right = np.append(0, line), np.append(line, 0)
+                sure = (left >= 0) & (right >= 0)
                 out.append((len(found) + 1, len(found) - len(rare) + (ends > 0), logs[at].sum() + np.log10(ends + 1.0),
-                            steps[line[:-1], line[1:]].sum() - room[line[1:]].sum(), list(rest), list(rest.values())))
+                            steps[left[sure], right[sure]].sum() - room[right[right >= 0]].sum(), list(rest), list(rest.values()),
+                            left[~sure], right[~sure]))
             new = [pa.array(x, f.type) for x, f in zip(zip(*out), ADDED)] if out else [pa.array([], f.type) for f in ADDED]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], *new], names=[*b.schema.names[:-1], *ADDED.names])
 
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), *[c for c in docs.columns if c != text], F.col(text).alias("_text"))
     schema = T.StructType([*rows.schema.fields[:-1], *from_arrow_schema(ADDED).fields])
     scored = cut_lineage(rows.mapInArrow(run, schema))
-    rare = (scored.select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("x"))
-            .select("_row", F.col("x._rare").alias("word"), F.col("x._times").alias("times")))
-    sums = (rare.join(model.vocabulary, "word").groupBy("_row")
-            .agg(F.sum("times").alias("_more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_more_logs")))
+    listed = scored.where(F.size("_rare") > 0)
+    known = (listed.select("_row", F.posexplode("_rare").alias("at", "word")).join(model.vocabulary, "word")
+             .groupBy("_row").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"), F.collect_list("class").alias("class")))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for r in b.itertuples(index=False):
+                of, n = own[[_ending(bytes(w)) for w in r.rare]], np.zeros(len(r.rare))
+                if r.at is not None:
+                    of[r.at], n[r.at] = r.kind, r.n
+                left, right = (np.where(x < 0, of[np.where(x < 0, -1 - x, 0)], x) for x in (r.left, r.right))
+                out.append((r.row, int(r.times[n > 0].sum()), float(r.times @ np.log10(n + 1)), float(steps[left, right].sum() - r.times @ room[of])))
+            yield pd.DataFrame(out, columns=["_row", "_more", "_more_logs", "_more_moves"])
+
+    sums = (listed.join(known, "_row", "left")
+            .select(F.col("_row").alias("row"), F.col("_rare").alias("rare"), F.col("_times").alias("times"), F.col("_left").alias("left"),
+                    F.col("_right").alias("right"), "at", "n", F.col("class").alias("kind"))
+            .mapInPandas(add, "_row long, _more long, _more_logs double, _more_moves double"))
     logs = F.col("_logs") + F.coalesce("_more_logs", F.lit(0.0))
-    return (scored.drop("_rare", "_times").join(sums, "_row", "left")
+    return (scored.drop("_rare", "_times", "_left", "_right").join(sums, "_row", "left")
             .withColumns({"n_known": F.col("_known") + F.coalesce("_more", F.lit(0)), "train_tokens": F.lit(model.total).cast("long"),
                           "base_score": logs - F.col("n_tokens") * F.log10(F.lit(float(model.total + model.distinct + 1))),
-                          "score": logs + F.col("_moves")})
-            .drop("_row", "_known", "_logs", "_moves", "_more", "_more_logs"))
+                          "score": logs + F.col("_moves") + F.coalesce("_more_moves", F.lit(0.0))})
+            .drop("_row", "_known", "_logs", "_moves", "_more", "_more_logs", "_more_moves"))

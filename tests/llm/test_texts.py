@@ -4,6 +4,7 @@ import hashlib
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -97,6 +98,20 @@ def test_likelihoods_of_odd_texts(spark, monkeypatch):
     assert {r["n_known"] for r in class_lm.score(docs, empty).collect()} == {0}
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "SINGLE", 4)
+    monkeypatch.setattr(class_lm, "KINDS", 5 + class_lm.ENDINGS)
+    lines = [f"the n{i}xx of v{i}xx to" for i in range(300)] * 2
+    docs = spark.createDataFrame([(" ".join(lines[i:i + 20]),) for i in range(0, 600, 20)], "text string")
+    model = class_lm.fit(docs)
+    of = {bytes(r["word"]).decode(): r["class"] for r in model.vocabulary.collect()}
+    nouns, verbs = ({of[f"{k}{i}xx"] for i in range(300)} for k in "nv")
+    assert len(of) == 603 and not nouns & verbs
+    joined = replace(model, words=model.words[:3], counts=model.counts[:3], word_class=model.word_class[:3])
+    sums = [class_lm.score(docs, m).agg(F.sum("score")).first()[0] for m in (model, joined)]
+    assert math.isclose(*sums, rel_tol=1e-9)
+
+
 def components(texts):
     sets, found = {}, {}
     for k, x in texts.items():
