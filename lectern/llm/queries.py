@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import bpe, class_lm, fingerprint, hamming, language, mixing, near_dup, quality, secrets, url_filter
-from lectern.session import work_root
+from lectern.llm import (
+    bpe, class_lm, fingerprint, hamming, language, manifest, mixing, near_dup, quality, secrets, url_filter, vector_codes,
+    vector_search,
+)
+from lectern.session import cut_lineage, work_root
 
 MIX_WEIGHTS = (3, 1, 2)
 NEIGHBOURS = 10
@@ -39,9 +43,11 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document: counts per kind, and all spans."""
     docs = table(spark, base, "documents").select("doc_id", "text")
     found = secrets.scan(docs, secrets.fresh_ledger(work_root(spark)), "doc_id", "text")
-    count = [F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{name}")
-             for k, name in enumerate(("assign", "access", "hex"), 1)]
-    return found.select(F.col("path").alias("doc_id"), *count,
+
+    def of_kind(number: int) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == number)).cast("long")
+
+    return found.select(F.col("path").alias("doc_id"), of_kind(1).alias("n_assign"), of_kind(2).alias("n_access"), of_kind(3).alias("n_hex"),
                         F.sha2(secrets.spans_text(F.col("findings"), 3), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("findings")).alias("spans"))
 
@@ -117,3 +123,31 @@ def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words a mix by source weights takes from every document."""
     sized = table(spark, base, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     return mixing.mix(sized, MIX_WEIGHTS).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as four bytes, how far that is from it, and the same summed up by label."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    coded = cut_lineage(vector_codes.encode(vectors, books))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in a Merkle tree by source, and whether its proof still holds once some texts are lower-cased."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(remainder("doc_id", 5) == 0, manifest.leaf(*fields, lowered))
+    leaves = table(spark, base, "documents").select("doc_id", "source", manifest.leaf(*fields, F.col("text")).alias("leaf"), tampered.alias("tampered"))
+    return (manifest.build(leaves)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                    manifest.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product with every twentieth."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "embedding")
+    return vector_search.search(vectors.where("vec_id % 20 = 0"), vectors, 20)
