@@ -167,6 +167,19 @@ def _link_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _collect([(ids, ids[link_sets([shingles(x, hashes) for x in part["text"]])])])
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links that join the same rows, about one a row.
+
+    The trees pick centres of their own for one group.  Where a row is linked
+    with several, it keeps the first, and the others are linked with that; a
+    row has a few links at most from each tree.
+    """
+    centres = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("all"))
+    first = F.get("all", F.lit(0))
+    onward = F.transform(F.slice("all", 2, F.size("all")), lambda b: F.struct(b.alias("a"), first.alias("b")))
+    return centres.select(F.inline(F.concat(F.array(F.struct("a", first.alias("b"))), onward))).distinct()
+
+
 def _equal(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
@@ -189,7 +202,7 @@ def _candidates(sets: DataFrame, enough: int, depth: int) -> DataFrame:
         many = cut_lineage(nodes.join(counts.where(F.col("count") > NODE), "node").join(tokens, "id").select("id", "tokens", "node"))
         if many.isEmpty():
             break
-        one = (many.groupBy("node").agg(F.min(F.struct(F.xxhash64("node", "id"), F.col("id").alias("b"), F.col("tokens").alias("its"))).alias("one"))
+        one = (many.groupBy("node").agg(F.min(F.struct(F.xxhash64("id"), F.col("id").alias("b"), F.col("tokens").alias("its"))).alias("one"))
                .select("node", "one.b", "one.its"))
         alike = F.avg((_equal("tokens", "its") >= enough).cast("int"))
         dense = cut_lineage(many.join(one, "node").groupBy("node").agg(F.min("b").alias("b"), alike.alias("alike"))
@@ -201,12 +214,12 @@ def _candidates(sets: DataFrame, enough: int, depth: int) -> DataFrame:
         chosen = F.pmod(F.xxhash64("node", "branch"), F.size("tokens")).cast("int")
         nodes = cut_lineage(many.join(dense, "node", "left_anti").select("id", "tokens", "node", branch.alias("branch"))
                             .select("id", F.xxhash64("node", "branch", F.get("tokens", chosen)).alias("node")))
-    members = settled.join(tokens, "id")
-    links = (members.repartition("node").sortWithinPartitions("node")
+    members = settled.join(tokens, "id").withColumn("order", F.xxhash64("id"))
+    links = (members.repartition("node").sortWithinPartitions("node", "order")
              .mapInPandas(lambda batches: _link_signatures(batches, enough), "a long, b long"))
     for star in stars:
         links = links.unionByName(star)
-    return links
+    return _fewer(links)
 
 
 def _by_size(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
