@@ -36,7 +36,9 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
+    # Optional headers, at least a line of base64 and the end marker; text that only names the marker isn't a key.
+    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+(?:[A-Za-z-]+: [^\r\n]*\s+){0,4}[A-Za-z0-9+/=]{40,}[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----",
+         version=2),
 )
 SPANS = "array<struct<start:int,end:int>>"
 MASK = "[SECRET]"
