@@ -32,6 +32,8 @@ CELL, LEAF = 8192, 64
 SAMPLE = 100_000
 #: Queries that meet a cell in one task.
 BLOCK = 20_000
+#: Queries that are verified together.
+TOGETHER = 512
 FOUND = "query long, found array<struct<score:double,id:long>>"
 
 
@@ -117,41 +119,65 @@ def box_distances(low: np.ndarray, high: np.ndarray, point: np.ndarray) -> np.nd
     return (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(-1)
 
 
-def nearest(tree: Tree, ids: np.ndarray, vectors: np.ndarray, spot: np.ndarray, query: np.ndarray, longest: float,
-            k: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` scores and ids that the search finds, ``bound`` being a squared distance that ``k`` others keep."""
-    apart = box_distances(tree.low, tree.high, spot)
-    leaves = np.argsort(apart, kind="stable")
-    scores, own = np.zeros(0), np.zeros(0, np.int64)
-    base, at, step = longest + (query ** 2).sum(), 0, 1
-    while at < len(leaves):
-        taken = leaves[at:at + step]
-        taken = taken[apart[taken] <= LIMIT * bound]
-        if not len(taken):
+def nearest(tree: Tree, vectors: np.ndarray, spots: np.ndarray, queries: np.ndarray, longest: float, k: int,
+            bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows (-1 where there are fewer) and scores of the best ``k`` that the search finds for each query.
+
+    ``vectors`` lie in the order of the tree.  Every query takes its nearest
+    leaves first, twice as many each time, and ends by itself; those that take
+    the same leaf are verified together.  ``bounds`` are squared distances that
+    ``k`` others keep.
+    """
+    apart = np.stack([box_distances(tree.low, tree.high, s) for s in spots])
+    turn = np.argsort(np.argsort(apart, axis=1, kind="stable"), axis=1)
+    base, bounds = longest + (queries ** 2).sum(1), bounds.copy()
+    rows, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    lengths, at, step = (tree.points ** 2).sum(1), 0, 1
+    while at < len(tree.low):
+        taken = (turn >= at) & (turn < at + step) & (apart <= LIMIT * bounds[:, None])
+        if not taken.any():
             break
         at, step = at + step, 2 * step
-        rows = np.concatenate([np.arange(tree.begin[i], tree.begin[i + 1]) for i in taken])
-        rows = rows[((tree.points[rows] - spot) ** 2).sum(1) <= LIMIT * bound]
-        rows = tree.order[rows]
-        scores = np.append(scores, (vectors[rows] * query).sum(1))
-        own = np.append(own, ids[rows])
-        best = np.lexsort((own, -scores))[:k]
-        scores, own = scores[best], own[best]
-        if len(own) == k:
-            bound = min(bound, max(base - 2 * scores[-1], 0.0))
-    return scores, own
+        for leaf in np.flatnonzero(taken.any(0)):
+            own, part = np.flatnonzero(taken[:, leaf]), slice(tree.begin[leaf], tree.begin[leaf + 1])
+            projected = (spots[own] ** 2).sum(1)[:, None] + lengths[part] - 2 * spots[own] @ tree.points[part].T
+            found = np.where(projected <= LIMIT * bounds[own, None] + 1e-9, queries[own] @ vectors[part].T, -np.inf)
+            held = np.concatenate([scores[own], found], 1)
+            best = np.argpartition(-held, k - 1, axis=1)[:, :k]
+            known = np.concatenate([rows[own], np.broadcast_to(np.arange(part.start, part.stop), found.shape)], 1)
+            scores[own], rows[own] = np.take_along_axis(held, best, 1), np.take_along_axis(known, best, 1)
+        bounds = np.minimum(bounds, np.maximum(base - 2 * scores.min(1), 0))
+    return np.where(np.isfinite(scores), rows, -1), scores
 
 
 def _search_cell(points: pa.Table, queries: pa.Table, longest: float, k: int) -> pa.Table:
-    out = []
+    """The best ``k`` keys of one cell for each query, in order."""
+    out = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
+    names = queries["query"].to_numpy()
     if len(points) and len(queries):
-        vectors, ids = matrix(points["vector"]), points["id"].to_numpy()
         tree = Tree(matrix(points["spot"]))
-        for query, vector, spot, bound in zip(queries["query"].to_pylist(), matrix(queries["vector"]), matrix(queries["spot"]),
-                                              queries["bound"].to_pylist()):
-            scores, own = nearest(tree, ids, vectors, spot, vector, longest, k, bound)
-            out.append({"query": query, "found": [{"score": s, "id": i} for s, i in zip(scores.tolist(), own.tolist())]})
-    return pa.Table.from_pylist(out, pa.schema([("query", pa.int64()), ("found", pa.list_(pa.struct([("score", pa.float64()), ("id", pa.int64())])))]))
+        vectors, asked, spots, bounds = (matrix(points["vector"])[tree.order], matrix(queries["vector"]), matrix(queries["spot"]), queries["bound"].to_numpy())
+        ids = points["ids"].combine_chunks().take(pa.array(tree.order))
+        begin, keys = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
+        for i in range(0, len(asked), TOGETHER):
+            part = slice(i, i + TOGETHER)
+            rows = nearest(tree, vectors, spots[part], asked[part], longest, k, bounds[part])[0]
+            query, at = np.nonzero(rows >= 0)
+            rows = rows[query, at]
+            # Scores are taken anew, in one order of adding up, so that equal products are equal.
+            scores = (vectors[rows] * asked[part][query]).sum(1)
+            copies = begin[rows + 1] - begin[rows]
+            place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies) + np.repeat(begin[rows], copies)
+            query, scores, own = np.repeat(query, copies), np.repeat(scores, copies), keys[place]
+            order = np.lexsort((own, -scores, query))
+            query, scores, own = query[order], scores[order], own[order]
+            first = np.arange(len(query)) - np.searchsorted(query, query) < k
+            for held, new in zip(out, (query[first] + i, scores[first], own[first])):
+                held.append(new)
+    query, scores, own = map(np.concatenate, out)
+    found = pa.StructArray.from_arrays([pa.array(scores), pa.array(own)], ["score", "id"])
+    begin = np.searchsorted(query, np.arange(len(names) + 1)).astype(np.int32)
+    return pa.table({"query": names, "found": pa.ListArray.from_arrays(begin, found)})
 
 
 def usable(vector: Column) -> Column:
@@ -185,35 +211,36 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, key: str = "vec_id",
         return spark.createDataFrame([], shape)
     width = len(first[0]["vector"])
     rows, asked = (taken(df).where(F.size("vector") == width) for df in (vectors, queries))
-    copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    rows = cut_lineage(rows.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy"))
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rows = cut_lineage(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+                       .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")))
     squared = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     n, longest = rows.agg(F.count("*"), F.max(squared)).first()
     projection = Projection(width, longest)
 
     share = max(1, n // SAMPLE)
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("vector").toArrow()["vector"]
+    sample = rows.where(F.pmod(F.xxhash64("ids"), F.lit(share)) == 0).select("vector").toArrow()["vector"]
     cells = Cells(projection.candidates(matrix(sample)), max(0, math.ceil(math.log2(n / CELL))))
 
     def place(project):
         def run(batches):
             for b in batches:
                 if len(b):
-                    spots = project(matrix(b.column(1)))
+                    spots = project(matrix(b.column(0)))
                     yield pa.RecordBatch.from_arrays([*b.columns, pa.array(list(spots), pa.list_(pa.float64())), pa.array(cells.of(spots))],
-                                                     names=["id", "vector", "spot", "cell"])
+                                                     names=[*b.schema.names, "spot", "cell"])
         return run
 
-    placed = "id long, vector array<double>, spot array<double>, cell long"
-    points = cut_lineage(rows.mapInArrow(place(projection.candidates), placed))
-    distinct = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
-    spots = cut_lineage(distinct.mapInArrow(place(projection.queries), placed).withColumnRenamed("id", "query"))
+    placed = "vector array<double>, {}, spot array<double>, cell long"
+    points = cut_lineage(rows.mapInArrow(place(projection.candidates), placed.format("ids array<long>")))
+    distinct = asked.groupBy("vector").agg(F.min("id").alias("query"))
+    spots = cut_lineage(distinct.mapInArrow(place(projection.queries), placed.format("query long")))
 
     def visit(those: DataFrame, blocks: int) -> DataFrame:
         """Search cells for the queries that visit them; a cell meets them in several tasks if they are many."""
         block = F.pmod(F.xxhash64("query"), F.lit(blocks))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-        mine = points.select("id", "vector", "spot", "cell", every.alias("block")).groupBy("cell", "block")
+        mine = points.withColumn("block", every).groupBy("cell", "block")
         return mine.cogroup(those.withColumn("block", block).groupBy("cell", "block")).applyInArrow(
             lambda left, right: _search_cell(left, right, longest, k + 1), FOUND)
 
@@ -226,7 +253,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, key: str = "vec_id",
         for b in batches:
             spots, own, bounds = matrix(b["spot"]) if len(b) else [], b["cell"].to_numpy(), b["bound"].to_numpy()
             near = [numbers[(box_distances(low, high, s) <= LIMIT * d) & (numbers != c)] for s, c, d in zip(spots, own, bounds)]
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], b["bound"], pa.array(near, pa.list_(pa.int64()))],
+            yield pa.RecordBatch.from_arrays([b["query"], b["vector"], b["spot"], b["bound"], pa.array(near, pa.list_(pa.int64()))],
                                              names=["query", "vector", "spot", "bound", "cells"])
 
     kept = F.get("found", F.lit(k))["score"]
