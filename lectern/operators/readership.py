@@ -7,9 +7,10 @@ current value, and a text's readers in an hour is the sum over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.keys import utc_date
 from lectern.sources.landing import valid_read
 
 REPORT_KEY = ["etl_source", "text_id", "datetime"]
@@ -47,3 +48,15 @@ def attribute_to_texts(hourly: DataFrame, id_map: DataFrame) -> DataFrame:
     """
     m = id_map.select(F.col("id").alias("text_id"), F.col("kept_id").alias("id"))
     return hourly.join(m, "text_id").drop("text_id")
+
+
+def daily_additions(text_reads: DataFrame) -> DataFrame:
+    """What each load adds to a text's readers on a day: text_id, read_date, load_id, change.
+
+    A later load's report replaces that of its file, text and hour, so it adds
+    the difference.  Readers as of load k are the sum over loads up to k.
+    """
+    values = report_values(valid_reads(text_reads))
+    before = F.lag("readers", 1, 0).over(Window.partitionBy(*REPORT_KEY).orderBy("load_id"))
+    return (values.withColumn("change", F.col("readers") - before)
+            .groupBy("text_id", utc_date("datetime").alias("read_date"), "load_id").agg(F.sum("change").alias("change")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.text import normalize_name
+from lectern.functions.text import TOKEN_PATTERN, normalize_name, word_tokens
 from lectern.operators import dedup, entities, readership
 from lectern.operators.snapshots import deltas_by_load
+from lectern.operators.votes import plurality
+from lectern.session import cut_lineage
 from lectern.sources.tables import read_source
 
 # Prefix of the per-entity flag columns, so names like TEXT or ID never clash.
@@ -142,3 +144,37 @@ def entity_first_mentions(spark: SparkSession, base: str) -> DataFrame:
     out = names.select(F.col("name").alias("entity"), "first_load_id").join(per_name, "entity", "left")
     return out.select("entity", "first_load_id", "first_mention_load_id",
                       F.coalesce("n_texts", F.lit(0)).cast("bigint").alias("n_texts"))
+
+
+def label_entity_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Clean texts whose entities belong to another universe than their label says.
+
+    An entity is at home where most labelled texts that mention it are, a text
+    where most of its entities with a home are; a tie decides nothing.
+    """
+    from lectern.plans.gold import dim_text_current
+    labels = cut_lineage(dim_text_current(spark, base).select("id", "universo_literario"))
+    mentions = cut_lineage(_mentions(spark, base)[2])
+    homes = plurality(mentions.join(labels, "id"), "entity", "universo_literario").select("entity", F.col("winner").alias("home"))
+    votes = plurality(mentions.join(homes, "entity"), "id", "home")
+    return (labels.join(votes, "id").where(F.col("winner").isNotNull() & ~F.col("winner").eqNullSafe(F.col("universo_literario")))
+            .select("id", "universo_literario", F.col("winner").alias("suggested"), F.col("n_winner").alias("n_suggested"),
+                    F.col("n_votes").alias("n_entities")))
+
+
+def missing_entity_names(spark: SparkSession, base: str) -> DataFrame:
+    """Words that clean texts write only with a capital and that no entity name has, with the number of such texts.
+
+    Spellings that start with a capital and go on with a small letter speak
+    for a name, those that start with a small letter against it; others, such as
+    all capitals, say nothing.
+    """
+    clean, names = dedup.clean_texts(read_source(spark, base, "book_texts")), dedup.clean_entities(_names(spark, base))
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0))
+    kind = lambda w, named: F.struct(F.upper(w).alias("word"), F.lit(named).alias("named"))
+    as_name = F.transform(F.filter("spellings", lambda w: w.rlike(r"^\p{Lu}.*\p{Ll}")), lambda w: kind(w, True))
+    as_word = F.transform(F.filter("spellings", lambda w: w.rlike(r"^\p{Ll}")), lambda w: kind(w, False))
+    words = clean.select(spellings.alias("spellings")).select(F.inline(F.array_distinct(F.concat(as_name, as_word))))
+    listed = names.select(F.explode(word_tokens("name")).alias("word")).distinct()
+    return (words.groupBy("word").agg(F.count_if("named").alias("n_texts"), F.every("named").alias("always"))
+            .where("always").join(listed, "word", "left_anti").select(F.col("word").alias("name"), "n_texts"))

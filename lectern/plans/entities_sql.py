@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the entity queries."""
 
-from lectern.plans.common_sql import CLEAN_CTE, ENTITY_CTE, HOURLY_CTE, MENTIONS_CTE, strip, upper_full
+from lectern.plans.common_sql import CLEAN_CTE, ENTITY_CTE, GOLD_CTES, HOURLY_CTE, MENTIONS_CTE, TOKENS, strip, upper_full
 
 NORMALIZE_ENTITY_NAMES_SQL = f"""
 SELECT name, {upper_full(strip('name'))} AS normalized FROM (SELECT DISTINCT name FROM entity_names)
@@ -65,7 +65,31 @@ FROM clean_entities e LEFT JOIN mentions m ON m.entity = e.name LEFT JOIN clean
 GROUP BY e.name, e.first_load_id
 """
 
+LABEL_ENTITY_CONFLICTS_SQL = f"""
+WITH {GOLD_CTES}, {ENTITY_CTE}, {MENTIONS_CTE},
+lab AS (SELECT id, universo_literario AS l FROM dim WHERE is_effective),
+hv AS (SELECT m.entity, lab.l, count(*) AS n FROM mentions m JOIN lab USING (id) WHERE lab.l IS NOT NULL GROUP BY ALL),
+home AS (SELECT entity, max_by(l, n) AS home FROM hv JOIN (SELECT entity, max(n) AS n FROM hv GROUP BY ALL) USING (entity, n)
+         GROUP BY entity HAVING count(*) = 1),
+sv AS (SELECT m.id, home.home, count(*) AS n FROM mentions m JOIN home USING (entity) GROUP BY ALL),
+sug AS (SELECT id, max_by(home, n) AS suggested, max(n) AS n_suggested
+        FROM sv JOIN (SELECT id, max(n) AS n FROM sv GROUP BY ALL) USING (id, n) GROUP BY id HAVING count(*) = 1)
+SELECT id, lab.l AS universo_literario, suggested, n_suggested, CAST((SELECT sum(n) FROM sv WHERE sv.id = sug.id) AS BIGINT) AS n_entities
+FROM sug JOIN lab USING (id) WHERE suggested IS DISTINCT FROM lab.l
+"""
+
+MISSING_ENTITY_NAMES_SQL = f"""
+WITH {CLEAN_CTE}, {ENTITY_CTE},
+sp AS (SELECT id, unnest(list_distinct(regexp_extract_all(text, {TOKENS}))) AS w FROM clean),
+wd AS (SELECT id, {upper_full('w')} AS name, regexp_matches(w, '^\\p{{Lu}}.*\\p{{Ll}}') AS named,
+              regexp_matches(w, '^\\p{{Ll}}') AS common FROM sp),
+known AS (SELECT {upper_full('x')} AS name FROM (SELECT unnest(regexp_extract_all(name, {TOKENS})) AS x FROM clean_entities))
+SELECT name, count(DISTINCT id) FILTER (WHERE named) AS n_texts FROM wd WHERE name NOT IN (SELECT name FROM known)
+GROUP BY name HAVING bool_or(named) AND NOT bool_or(common)
+"""
+
 ORACLES = {
+    "label_entity_conflicts": LABEL_ENTITY_CONFLICTS_SQL, "missing_entity_names": MISSING_ENTITY_NAMES_SQL,
     "entity_first_mentions": ENTITY_FIRST_MENTIONS_SQL,
     "normalize_entity_names": NORMALIZE_ENTITY_NAMES_SQL,
     "clean_entities": CLEAN_ENTITIES_SQL,

@@ -7,7 +7,7 @@ load by load, writing each layer's table as it goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.keys import utc_date
@@ -21,6 +21,8 @@ from lectern.sources.tables import read_source
 
 READ_TUPLE = ["datetime", "readers", "text_id", "__index_level_0__"]
 STATE_COLUMNS = ["id", "text", "etl_created_at", "etl_source", "universo_literario"]
+RESTATEMENTS = ("load_id bigint, universo_literario string, read_date date, old_readers bigint, new_readers bigint, "
+                "from_labels bigint, from_reads bigint")
 FEED_COLUMNS = ["load_id", "id", "change_action", "is_update", "universo_literario"]
 
 
@@ -265,3 +267,50 @@ def text_length_stats_by_label(spark: SparkSession, base: str) -> DataFrame:
     return state.groupBy("universo_literario").agg(
         F.count(F.lit(1)).alias("n_texts"), F.min(n).cast("bigint").alias("min_chars"),
         F.max(n).cast("bigint").alias("max_chars"), F.avg(n).alias("mean_chars"))
+
+
+def _labels_over_loads(d: Deliveries) -> DataFrame:
+    """For every delivered text id: since which load it is known, and the labels its kept id took, each with its load."""
+    history = enrich(d).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("load_id", "universo_literario"))).alias("history"))
+    known = d.texts.where(F.col("text").isNotNull()).groupBy("id").agg(F.min("load_id").alias("since"))
+    return (d.id_map.join(known, "id").select(F.col("id").alias("text_id"), F.col("kept_id").alias("id"), "since")
+            .join(history, "id").drop("id"))
+
+
+def report_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Published daily readers per universe that a later load changed, split by cause.
+
+    For each load and each date already reported before it: ``old_readers``
+    and ``new_readers`` of a universe before and after the load.
+    ``from_labels`` is what moved because texts became known or took another
+    label, ``from_reads`` what new, late and revised counts added.
+    """
+    d = Deliveries(spark, base)
+    added = cut_lineage(readership.daily_additions(d.reads))
+    loads = [k for k in load_ids(d.reads, d.texts) if k > 1]
+    first = added.groupBy("read_date").agg(F.min("load_id").alias("reported"))
+    daily = (added.groupBy("text_id", "read_date").agg(F.collect_list(F.struct("load_id", "change")).alias("changes"))
+             .join(_labels_over_loads(d), "text_id", "left").join(first, "read_date"))
+
+    def readers(k: int) -> Column:
+        return F.aggregate(F.filter("changes", lambda c: c["load_id"] <= k), F.lit(0).cast("bigint"), lambda n, c: n + c["change"])
+
+    def label(k: int) -> Column:
+        taken = F.filter("history", lambda h: h["load_id"] <= k)
+        return F.when(F.col("since") <= k, F.try_element_at(taken, F.lit(-1))["universo_literario"])
+
+    def share(k: int, of: Column, old: Column, kept: Column, new: Column) -> Column:
+        return F.struct(F.lit(k).cast("bigint").alias("load_id"), of.alias("universo_literario"), old.alias("old_readers"),
+                        kept.alias("kept_readers"), new.alias("new_readers"))
+
+    none = F.lit(0).cast("bigint")
+    shares = [F.when(F.col("reported") < k, F.array(share(k, label(k - 1), readers(k - 1), none, none),
+                                                    share(k, label(k), none, readers(k - 1), readers(k)))) for k in loads]
+    if not shares:
+        return spark.createDataFrame([], RESTATEMENTS)
+    parts = daily.select("read_date", F.inline(F.flatten(F.array_compact(F.array(*shares)))))
+    totals = parts.groupBy("load_id", "universo_literario", "read_date").agg(
+        *[F.sum(c).alias(c) for c in ("old_readers", "kept_readers", "new_readers")])
+    return (totals.withColumn("from_labels", F.col("kept_readers") - F.col("old_readers"))
+            .withColumn("from_reads", F.col("new_readers") - F.col("kept_readers"))
+            .where("from_labels != 0 or from_reads != 0").drop("kept_readers"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.keys import row_fingerprint
 from lectern.functions.text import strip_text
-from lectern.operators import dedup
+from lectern.operators import dedup, revisions
 from lectern.operators.snapshots import deltas_by_load, removed_by_load
 from lectern.sources.tables import read_source
 
@@ -92,3 +92,8 @@ def snapshot_delta_literal(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_removed_texts(spark: SparkSession, base: str) -> DataFrame:
     """Per load, ids of the previous load that this load no longer delivers."""
     return removed_by_load(_texts(spark, base), ["id"])
+
+
+def text_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Per load, the edited texts with the id of the version each replaced and how alike the two are."""
+    return revisions.text_revisions(_texts(spark, base))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the text-delivery queries."""
 
-from lectern.plans.common_sql import CLEAN_CTE, strip
+from lectern.plans.common_sql import CLEAN_CTE, TOKENS, strip, upper_full
 
 STRIP_TEXT_SQL = f"SELECT load_id, etl_source, id, {strip('text')} AS text_stripped FROM book_texts"
 
@@ -57,7 +57,28 @@ WHERE p.load_id + 1 IN (SELECT load_id FROM book_texts)
   AND NOT EXISTS (SELECT 1 FROM book_texts c WHERE c.load_id = p.load_id + 1 AND c.id = p.id)
 """
 
+TEXT_REVISIONS_SQL = f"""
+WITH tok AS (SELECT load_id, id, list_transform(regexp_extract_all(text, {TOKENS}), lambda x: {upper_full('x')}) AS t
+             FROM book_texts WHERE text IS NOT NULL),
+ph AS (SELECT DISTINCT load_id, id, array_to_string(t[i : i + 4], ' ') AS p
+       FROM tok CROSS JOIN LATERAL (SELECT unnest(range(1, len(t) - 3)) AS i)),
+ids AS (SELECT DISTINCT load_id, id FROM book_texts),
+new AS (SELECT p.load_id, p.id, p.p FROM ph p
+        WHERE p.load_id > 1 AND NOT EXISTS (SELECT 1 FROM ids o WHERE o.load_id = p.load_id - 1 AND o.id = p.id)),
+old AS (SELECT p.load_id + 1 AS load_id, p.id, p.p FROM ph p
+        WHERE p.load_id + 1 IN (SELECT load_id FROM ids)
+          AND NOT EXISTS (SELECT 1 FROM ids n WHERE n.load_id = p.load_id + 1 AND n.id = p.id)),
+nn AS (SELECT load_id, id, count(*) AS n FROM new GROUP BY ALL),
+no AS (SELECT load_id, id, count(*) AS n FROM old GROUP BY ALL),
+both_ AS (SELECT new.load_id, new.id, old.id AS old_id, count(*) AS c FROM new JOIN old USING (load_id, p) GROUP BY ALL),
+sim AS (SELECT b.load_id, b.id, b.old_id, b.c / (nn.n + no.n - b.c) AS similarity
+        FROM both_ b JOIN nn USING (load_id, id) JOIN no ON no.load_id = b.load_id AND no.id = b.old_id)
+SELECT * FROM sim WHERE similarity >= 0.5
+QUALIFY row_number() OVER (PARTITION BY load_id, id ORDER BY similarity DESC, old_id) = 1
+"""
+
 ORACLES = {
+    "text_revisions": TEXT_REVISIONS_SQL,
     "strip_text": STRIP_TEXT_SQL,
     "clean_texts": CLEAN_TEXTS_SQL,
     "text_id_map": TEXT_ID_MAP_SQL,

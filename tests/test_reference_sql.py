@@ -43,6 +43,8 @@ QUERIES = {
     "dim_text_stream_consume": streams.dim_text_stream_consume,
     "fact_reads_change_feed": gold.fact_reads_change_feed,
     "entity_first_mentions": entities.entity_first_mentions,
+    "text_revisions": texts.text_revisions, "label_entity_conflicts": entities.label_entity_conflicts,
+    "missing_entity_names": entities.missing_entity_names,
     "export_file_coverage": reads.export_file_coverage,
 }
 
