@@ -27,6 +27,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -44,11 +45,12 @@ from lectern.operators.entities import entity_mentions
 from lectern.operators.loads import load_ids
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import snapshot_delta
+from lectern.plans import labels
 from lectern.schemas import LINEAGE
 from lectern.schemas import SOURCES as TABLES
 from lectern.session import cut_lineage, fresh_dir, is_committed, list_subdirs, path_exists, touch_success
 from lectern.sources import landing
-from lectern.sources.files import MALFORMED, read_delivery
+from lectern.sources.files import MALFORMED, read_delivery, source_name
 from lectern.sources.tables import read_source
 
 SOURCES = {"texts": "book_texts", "reads": "text_reads", "entities": "entity_names"}
@@ -67,6 +69,7 @@ SCHEMAS = {
     "bronze/reads": _schema(("datetime", T), ("readers", L), ("text_id", S), ("etl_created_at", T),
                             ("etl_source", S)),
     "bronze/entities": _schema(("name", S), ("etl_created_at", T), ("etl_source", S)),
+    "quarantine/texts": _schema(("id", S), ("text", S), ("etl_created_at", T), ("etl_source", S), (MALFORMED, S)),
     "silver/texts_delta": _schema(("id", S), ("text", S)),
     "silver/reads_delta": _schema(("datetime", T), ("readers", L), ("text_id", S)),
     "silver/entities_delta": _schema(("name", S)),
@@ -482,16 +485,11 @@ def run_warehouse(spark: SparkSession, base: str, root: str | None = None, until
     return wh
 
 
-def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, loaded_at: datetime, *, texts: str | None = None,
-                   reads: str | None = None, entities: str | None = None, model: PipelineModel | None = None) -> Warehouse:
-    """Store one load of raw files as delivered tables under ``base``, then run every unfinished load.
+def store_delivery(spark: SparkSession, base: str, load_id: int, delivered: dict[str, DataFrame]) -> None:
+    """Store one load of raw files, as ``read_delivery`` gives it, as delivered tables under ``base``.
 
-    The files are those that :func:`lectern.sources.files.read_delivery`
-    reads.  Each load has its own folder in each table; one that is already
-    stored stays as it is.  Texts are labelled by ``model``, a trained classifier;
-    without it and without ``text_predictions`` they have no label.
+    Each load has its own folder in each table; one that is already stored stays as it is.
     """
-    delivered = read_delivery(spark, load_id, loaded_at, texts=texts, reads=reads, entities=entities)
     for name in [*SOURCES.values(), "text_predictions"]:
         table = f"{base.rstrip('/')}/{name}.parquet"
         if name == "text_predictions" and path_exists(spark, table):
@@ -500,9 +498,93 @@ def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, load
         if not is_committed(spark, folder):
             rows = delivered.get(name, spark.createDataFrame([], TABLES[name]))
             rows.drop("load_id").write.mode("overwrite").parquet(folder)
+
+
+def run_from_files(spark: SparkSession, base: str, root: str, load_id: int, loaded_at: datetime, *, texts: str | None = None,
+                   reads: str | None = None, entities: str | None = None, model: PipelineModel | None = None) -> Warehouse:
+    """Store one load of raw files as delivered tables under ``base``, then run every unfinished load.
+
+    The files are those that :func:`lectern.sources.files.read_delivery`
+    reads.  Texts are labelled by ``model``, a trained classifier;
+    without it and without ``text_predictions`` they have no label.
+    """
+    store_delivery(spark, base, load_id, read_delivery(spark, load_id, loaded_at, texts=texts, reads=reads, entities=entities))
     return run_warehouse(spark, base, root, model=model)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One load's folder of raw files: ``texts/*.json``, ``trends`` (Parquet) and ``entities`` (text), each optional."""
+
+    load_id: int
+    loaded_at: datetime
+    folder: str
+
+    def read(self, spark: SparkSession, known_as: str) -> dict[str, DataFrame]:
+        there = {source: f"{self.folder}/{name}" for source, name in (("texts", "texts"), ("reads", "trends"), ("entities", "entities"))}
+        return read_delivery(spark, self.load_id, self.loaded_at, source=source_name(self.folder, known_as),
+                             **{source: path for source, path in there.items() if path_exists(spark, path)})
+
+
+def store_deliveries(spark: SparkSession, root: str, deliveries: list[Delivery], known_as: str) -> str:
+    """Store every delivery's files as tables, under the names they have below ``known_as``; returns their folder."""
+    for d in deliveries:
+        if not is_committed(spark, f"{root}/delivered/_stored/load_id={d.load_id}"):
+            store_delivery(spark, f"{root}/delivered", d.load_id, d.read(spark, known_as))
+            touch_success(spark, f"{root}/delivered/_stored/load_id={d.load_id}")
+    return f"{root}/delivered"
+
+
+def universe_model(spark: SparkSession, root: str, base: str, text_labels: DataFrame) -> PipelineModel | None:
+    """The classifier kept under ``root``, trained first if there is none; None as long as no text has a label.
+
+    It stays as it is for later loads, so that stored texts keep their labels.
+    """
+    path = f"{root}/model"
+    if not is_committed(spark, path):
+        examples = labels.labeled_texts(read_source(spark, base, "book_texts"), text_labels).where(~labels.is_held_out())
+        if examples.isEmpty():
+            return None
+        classify.train_classifier(examples).write().overwrite().save(path)
+        touch_success(spark, path)
+    return PipelineModel.load(path)
+
+
+def run_deliveries(spark: SparkSession, root: str, deliveries: list[Delivery], text_labels: DataFrame, known_as: str,
+                   stop_after: tuple[str, int] | None = None) -> Warehouse:
+    """Run the warehouse from folders of raw files to gold, load by load, labelling texts with a model of its own.
+
+    Files that can't be read go to quarantine.  A run that was stopped goes on
+    at its first unfinished step; loads that are done stay as they are.
+    """
+    base = store_deliveries(spark, root, deliveries, known_as)
+    wh = Warehouse(spark, f"{root}/warehouse", base, model=universe_model(spark, root, base, text_labels))
+    wh.run(stop_after=stop_after)
+    return wh
+
+
+def text_overview(wh: Warehouse) -> DataFrame:
+    """Each clean text's universe, number of entities and readers, from the warehouse's tables after its last load."""
+    last = max(wh.loads())
+    clean = wh.read_upto("silver/texts_clean", last).select("id", "text")
+    mentioned = entity_mentions(clean, wh.read_upto("silver/entities_clean", last)).groupBy("id").agg(F.count("*").alias("n_entities"))
+    per_id = wh.read_fact().groupBy(F.col("text_id").alias("id")).agg(F.sum("readers").alias("readers"))
+    read = per_id.join(wh.read_upto("silver/text_id_map", last), "id").groupBy(F.col("kept_id").alias("id")).agg(F.sum("readers").alias("readers"))
+    return (clean.select("id").join(wh.read_state("silver/texts_stream", last), "id", "left").join(mentioned, "id", "left").join(read, "id", "left")
+            .select("id", "universo_literario", F.coalesce("n_entities", F.lit(0)).cast("bigint").alias("n_entities"),
+                    F.coalesce("readers", F.lit(0)).cast("bigint").alias("readers")))
+
+
+def unreadable_text_files(spark: SparkSession, root: str, deliveries: list[Delivery], known_as: str) -> DataFrame:
+    """Land the text files of every delivery; those that are no JSON come back whole: load_id, etl_source, body.
+
+    The readable ones are in the bronze texts; a NULL text goes to quarantine, but isn't unreadable.
+    """
+    wh = Warehouse(spark, f"{root}/warehouse", store_deliveries(spark, root, deliveries, known_as), sources=("texts",))
+    wh.run(until="land")
+    return wh.read_loads("quarantine/texts").where(F.col(MALFORMED).isNotNull()).select("load_id", "etl_source", F.col(MALFORMED).alias("body"))
+
+
 def incremental_load_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Land every load, write its snapshot deltas and rotate; delta sizes per load and source."""
     wh = Warehouse(spark, root or fresh_dir(spark, "incremental"), base)

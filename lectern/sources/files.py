@@ -8,8 +8,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import quote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,11 +38,22 @@ def scan_text_lines(spark: SparkSession, path: str, column: str = "name") -> Dat
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
-def add_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Add ``etl_created_at`` (one load time per source) and ``etl_source`` (each row's file URI)."""
+def source_name(folder: str, known_as: str) -> Column:
+    """A row's file by its name below ``folder``, as if that were at the URI ``known_as``.
+
+    A dataset of several part files is one file.  So a file has the same name
+    in each load, wherever the load was put.
+    """
+    at = re.escape(quote(urlparse(folder).path.rstrip("/"), safe="/=~:@!$&'()*+,;"))
+    below = F.regexp_extract(F.col("_metadata.file_path"), f"{at}/(.*?)(?:/part-[^/]*)?$", 1)
+    return F.concat(F.lit(f"{known_as.rstrip('/')}/"), below)
+
+
+def add_lineage(df: DataFrame, loaded_at: dt.datetime, source: Column | None = None) -> DataFrame:
+    """Add ``etl_created_at`` (one load time per source) and ``etl_source`` (each row's file URI, or ``source``)."""
     return df.withColumns({
         "etl_created_at": F.lit(loaded_at).cast("timestamp"),
-        "etl_source": F.col("_metadata.file_path"),
+        "etl_source": F.col("_metadata.file_path") if source is None else source,
     })
 
 
@@ -48,18 +61,19 @@ TEXT_FILE_SCHEMA = f"id string, text string, {MALFORMED} string"
 
 
 def read_delivery(spark: SparkSession, load_id: int, loaded_at: dt.datetime, *, texts: str | None = None,
-                  reads: str | None = None, entities: str | None = None) -> dict[str, DataFrame]:
+                  reads: str | None = None, entities: str | None = None, source: Column | None = None) -> dict[str, DataFrame]:
     """One load of raw files as the delivered tables: lineage and ``load_id`` added.
 
     ``texts``: folder or glob of JSON files with one ``{"id", "text"}`` object
     each; ``reads``: readership Parquet export; ``entities``: text file with
-    one name per line.  Returned under the table names ``book_texts``,
+    one name per line.  ``source`` names each row's file (:func:`source_name`),
+    else its URI does.  Returned under the table names ``book_texts``,
     ``text_reads`` and ``entity_names``.
     """
     from lectern.schemas import TEXT_READS
 
     out: dict[str, DataFrame] = {}
-    stamp = lambda df: add_lineage(df, loaded_at).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    stamp = lambda df: add_lineage(df, loaded_at, source).withColumn("load_id", F.lit(load_id).cast("bigint"))
     if texts is not None:
         out["book_texts"] = stamp(scan_json_documents(spark, texts, StructType.fromDDL(TEXT_FILE_SCHEMA)))
     if reads is not None:

@@ -50,8 +50,9 @@ def test_approx_distinct_texts_within_tolerance(spark, mid_dir):
 
 
 def test_approx_quantiles_rank_within_one_percent(spark, mid_dir):
-    d = gold.Deliveries(spark, mid_dir)
-    f = gold._labelled_fact(d)
+    kept = texts.text_id_map(spark, mid_dir).toDF("text_id", "id")
+    current = gold.dim_text_current(spark, mid_dir).select("id", "universo_literario")
+    f = gold.fact_reads(spark, mid_dir).join(kept, "text_id", "left").join(current, "id", "left")
     got = {r.universo_literario: r for r in gold.approx_reader_quantiles_by_label(spark, mid_dir).collect()}
     values = {}
     for r in f.select("universo_literario", "readers").collect():

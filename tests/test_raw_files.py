@@ -2,9 +2,10 @@
 
 import json
 from datetime import datetime
+from urllib.parse import unquote
 
 from lectern.operators.classify import train_classifier
-from lectern.plans.warehouse import run_from_files
+from lectern.plans.warehouse import Delivery, run_deliveries, run_from_files, text_overview, unreadable_text_files
 
 
 def test_raw_files_reach_gold(spark, tmp_path):
@@ -30,3 +31,36 @@ def test_raw_files_reach_gold(spark, tmp_path):
         fact = {(r["text_id"], r["readers"], r["text_sk"]) for r in wh.read_fact().collect()}
         assert fact == {("a" * 40, 4, dim["a" * 40]["sk"]), ("c" * 40, 2, None)}
         assert {r["name"] for r in wh.read_upto("silver/entities_clean", 1).collect()} == {"ANA", "BO"}
+
+
+def test_unreadable_files_are_kept_character_for_character(spark, tmp_path):
+    """Made up for the test: files of two loads that hold no JSON, among them an empty one, and readable ones."""
+    broken = {"a b%20c.json": "{{ \tdos l\u00edneas\r\nund\n\n \u2003\U0001f600 \n", "cut.json": '{"id": "d", \n "text', "plain.json": "no object"}
+    for k in (1, 2):
+        folder = tmp_path / f"in coming/{k}/texts"
+        folder.mkdir(parents=True)
+        for name, body in broken.items():
+            (folder / name).write_bytes(body.encode())
+        (folder / "fine.json").write_text(json.dumps({"id": "f" * 40, "text": "{{ fine"}))
+        (folder / "null.json").write_text(json.dumps({"id": "e" * 40, "text": None}))
+    loads = [Delivery(k, datetime(2011, 1, k), f"{tmp_path}/in coming/{k}") for k in (1, 2)]
+    for _ in range(2):
+        found = unreadable_text_files(spark, f"{tmp_path}/out", loads, "file:///books").collect()
+        want = {(k, f"file:///books/texts/{name}"): body for k in (1, 2) for name, body in broken.items()}
+        assert {(r.load_id, unquote(r.etl_source)): r.body for r in found} == want
+        assert len(found) == len(want)
+    landed = spark.read.parquet(f"{tmp_path}/out/warehouse/bronze/texts").select("load_id", "text").collect()
+    assert sorted(map(tuple, landed)) == [(1, "{{ fine"), (2, "{{ fine")]
+
+
+def test_deliveries_without_labels_or_readership(spark, tmp_path):
+    """Texts alone, made up for the test: nothing has a label, entities or readers; a second load changes nothing else."""
+    labels = spark.createDataFrame([], "id string, universo_literario string, labeled_at timestamp")
+    loads = []
+    for k, text in ((1, " Ana"), (2, "Bo ")):
+        folder = tmp_path / f"{k}/texts"
+        folder.mkdir(parents=True)
+        (folder / "t.json").write_text(json.dumps({"id": str(k) * 40, "text": text}))
+        loads.append(Delivery(k, datetime(2011, 1, k), f"{tmp_path}/{k}"))
+        rows = text_overview(run_deliveries(spark, f"{tmp_path}/out", loads, labels, "file:///books")).collect()
+        assert sorted(map(tuple, rows)) == [(str(i) * 40, None, 0, 0) for i in range(1, k + 1)]
