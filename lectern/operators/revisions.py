@@ -10,7 +10,7 @@ Phrases that most texts have therefore bring no pairs together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import word_tokens
@@ -20,11 +20,15 @@ from lectern.session import cut_lineage
 WORDS = 5
 
 
-def phrases(text: str) -> Column:
-    """Every run of ``WORDS`` tokens of a text, as often as it occurs; none in NULL or shorter texts."""
-    tokens = word_tokens(text)
-    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - WORDS), lambda i: F.array_join(F.slice(tokens, i + 1, WORDS), " "))
-    return F.when(F.size(tokens) >= WORDS, runs).otherwise(F.array().cast("array<string>"))
+def with_phrases(texts: DataFrame) -> DataFrame:
+    """Add ``phrases``, every run of ``WORDS`` tokens of ``text``; none in NULL or shorter texts.
+
+    The tokens get a column first: as part of the expression they would be found anew for each run.
+    """
+    n = F.size("tokens")
+    runs = F.transform(F.sequence(F.lit(0), n - WORDS), lambda i: F.array_join(F.slice("tokens", i + 1, WORDS), " "))
+    return (texts.withColumn("tokens", word_tokens("text"))
+            .withColumn("phrases", F.when(n >= WORDS, runs).otherwise(F.array().cast("array<string>"))).drop("tokens"))
 
 
 def _phrase_sets(book_texts: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def _phrase_sets(book_texts: DataFrame) -> DataFrame:
     added = deltas_by_load(book_texts, ["id"]).select("load_id", "id", F.lit(True).alias("added"), F.col("load_id").alias("held_in"))
     removed = removed_by_load(book_texts, ["id"]).select("load_id", "id", F.lit(False).alias("added"), (F.col("load_id") - 1).alias("held_in"))
     texts = book_texts.select("id", "text", F.col("load_id").alias("held_in")).where("text is not null")
-    found = added.unionByName(removed).where("load_id > 1").join(texts, ["id", "held_in"]).withColumn("phrases", phrases("text"))
+    found = with_phrases(added.unionByName(removed).where("load_id > 1").join(texts, ["id", "held_in"]))
     return (found.groupBy("load_id", "added", "id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("phrases")))).alias("phrases"))
             .where(F.size("phrases") > 0).withColumn("content", F.sha2(F.array_join("phrases", "\n"), 256)))
 
