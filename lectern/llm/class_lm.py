@@ -1,10 +1,11 @@
 """Class-based bigram language model: words belong to classes, classes follow each other.
 
-A word's probability is that of its class after the previous one times its own
+A word's probability is that of its class after the previous word times its own
 share of the class.  Exchange clustering moves each word to the class under
 which the text is likeliest.  It begins with frequent words one by one and all
-others together with those that share their ending; then every word moves by
-its own neighbours.  Words never seen get the class of their ending.
+others together with those that share their ending; these classes tell what
+stands before a word.  Then every word, however rare, moves by what it follows.
+Words never seen get the class of their ending.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,15 +29,14 @@ from lectern.session import cut_lineage
 SINGLE, ENDINGS, CLASSES = 1535, 512, 64
 KINDS = 1 + SINGLE + ENDINGS
 ROUNDS = 4
-#: Most times that all words move at once.
+#: Most times that all words move together.
 MOVES = 3
 #: Most words whose counts travel with the tasks; the others' are joined.
 CARRIED = 150_000
 KEPT_WORDS = 500_000
 #: What scoring adds to a row before the joined words are counted in.
 ADDED = pa.schema([("n_tokens", pa.int64()), ("_known", pa.int64()), ("_logs", pa.float64()), ("_moves", pa.float64()),
-                   ("_rare", pa.list_(pa.binary())), ("_times", pa.list_(pa.int64())),
-                   ("_left", pa.list_(pa.int32())), ("_right", pa.list_(pa.int32()))])
+                   ("_rare", pa.list_(pa.binary())), ("_left", pa.list_(pa.int32())), ("_right", pa.list_(pa.int32()))])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -62,10 +61,11 @@ class ClassModel:
     counts: np.ndarray
     word_class: np.ndarray  # theirs
     vocabulary: DataFrame  # word, n, class: every training word
+    kinds: dict[bytes, int]  # of the words that began one by one; others have their ending's
     total: int  # training tokens, ends included
     distinct: int
     ends: int
-    kind_class: np.ndarray  # where words began; those never seen stay there
+    kind_class: np.ndarray  # where words began: their class for the word after them, and that of words never seen
     steps: np.ndarray  # log10 of a class after a class
     class_room: np.ndarray  # log10 of what a class's word counts, each plus one, are divided by
 
@@ -133,67 +133,50 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(held), "n": list(held.values())})
 
 
-def _count_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often a word follows another, by their hashes; 0 stands for an end."""
-    places: dict[bytes | None, int] = {None: 0}
-    waiting, size = [], 0
+def _worth(table: np.ndarray) -> np.ndarray:
+    """What it adds to the text's log likelihood that a word after one class belongs to another."""
+    return np.log(table + 0.1) - np.log(table.sum(0) + 1)
 
-    def settle() -> pd.DataFrame:
-        ids = np.array([0, *(xxhash.xxh64_intdigest(w, 42) for w in list(places)[1:])], np.uint64).view(np.int64)
-        line = np.array([*waiting, 0], np.int64)
-        pair, n = np.unique(line[:-1] * len(ids) + line[1:], return_counts=True)
-        return pd.DataFrame({"a": ids[pair // len(ids)], "b": ids[pair % len(ids)], "n": n})
 
-    for b in batches:
-        for x in b["text"]:
-            waiting.append(0)
-            waiting.extend([places.setdefault(w, len(places)) for w in tokens(x)])
-            if len(waiting) > 2_000_000:
-                yield settle()
-                waiting.clear()
-                places = {None: 0}
-    if waiting:
-        yield settle()
+def _choose(at: pd.Series, n: pd.Series, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often words follow each class, and the class that suits each word best; class 0 is kept for ends."""
+    held = np.zeros((len(at), CLASSES))
+    for i, (classes, times) in enumerate(zip(at, n)):
+        held[i, classes] = times
+    return held, (held @ worth)[:, 1:].argmax(1) + 1
 
 
-def _move_all(rows: DataFrame, words: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Move every word to the class that suits its neighbours' classes best, as long as the text gets likelier.
+def _move_all(followed: DataFrame, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move every word to its best class, again and again as long as the text gets likelier.
 
-    ``words`` has ``id`` and ``class``.  Result: the same with the new classes, and how often classes follow each other.
+    ``followed`` has ``at`` and ``n`` for each word: the classes it follows and how
+    often; ``table`` begins with how often classes follow each other.  A word's
+    class depends on nothing but its own counts and what the classes are worth,
+    so only these are kept from move to move.  Result: the worth, and the table.
     """
-    pairs = cut_lineage(rows.mapInPandas(_count_neighbours, "a long, b long, n long"))
-    end = words.sparkSession.createDataFrame([(0, 0)], "id long, class int")
-    words, best = words.unionByName(end), None
-
     def likelihood(table: np.ndarray) -> float:
-        return sum(k * (x * np.log(np.maximum(x, 1))).sum() for k, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+        return (table * np.log(np.maximum(table, 1))).sum() - (table.sum(0) * np.log(np.maximum(table.sum(0), 1))).sum()
 
-    for step in range(MOVES + 1):
-        after = pairs.join(words.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"), F.col("class").alias("at")).agg(F.sum("n").alias("n"))
-        before = (pairs.join(words.withColumnRenamed("id", "a"), "a")
-                  .groupBy(F.col("b").alias("id"), (F.col("class") + CLASSES).alias("at")).agg(F.sum("n").alias("n")))
-        near = cut_lineage(after.unionByName(before).groupBy("id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")).join(words, "id"))
-        table = np.zeros((CLASSES, CLASSES))
-        for r in (near.select("class", F.explode(F.arrays_zip("at", "n")).alias("x")).where(F.col("x.at") < CLASSES)
-                  .groupBy("class", "x.at").agg(F.sum("x.n").alias("n")).collect()):
-            table[r["class"], r["at"]] = r["n"]
-        if best is not None and likelihood(table) <= likelihood(best[1]):
-            break
-        best = words, table
-        if step == MOVES:
-            break
-        share = np.log(table + 0.1) - np.log(table.sum(1, keepdims=True) + 1) - np.log(table.sum(0) + 1)
-        worth = np.concatenate([share.T, share])
+    best, ends = None, table[:, 0]
+    for _ in range(MOVES):
+        worth = _worth(table)
 
-        def choose(batches: Iterator[pd.DataFrame], worth: np.ndarray = worth) -> Iterator[pd.DataFrame]:
+        def count(batches: Iterator[pd.DataFrame], worth: np.ndarray = worth) -> Iterator[pd.DataFrame]:
+            sums = np.zeros((CLASSES, CLASSES))
             for b in batches:
-                held = np.zeros((len(b), 2 * CLASSES))
-                for i, (at, n) in enumerate(zip(b["at"], b["n"])):
-                    held[i, at] = n
-                to = (held @ worth)[:, 1:].argmax(1) + 1
-                yield pd.DataFrame({"id": b["id"], "class": np.where(b["id"] == 0, 0, to)})
+                if len(b):
+                    held, to = _choose(b["at"], b["n"], worth)
+                    np.add.at(sums, to, held)
+            to, at = np.nonzero(sums)
+            yield pd.DataFrame({"at": at, "to": to, "n": sums[to, at].astype(np.int64)})
 
-        words = cut_lineage(near.select("id", "at", "n").mapInPandas(choose, "id long, class int"))
+        table = np.zeros((CLASSES, CLASSES))
+        table[:, 0] = ends
+        for r in followed.select("at", "n").mapInPandas(count, "at int, to int, n long").groupBy("at", "to").agg(F.sum("n").alias("n")).collect():
+            table[r["at"], r["to"]] = r["n"]
+        if best is not None and likelihood(table) <= likelihood(best[1]):
+            break
+        best = worth, table
     return best
 
 
@@ -254,13 +237,42 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     pairs = pairs.reshape(KINDS, KINDS)
     own = exchange(pairs)
 
-    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How often each word follows each class."""
+        places: dict[bytes, int] = {b"": 0}
+        waiting: list[int] = [0]
+
+        def settle() -> pd.DataFrame:
+            met = list(places)
+            after = np.array([0, *(own[kinds.get(w) or _ending(w)] for w in met[1:])])
+            line = np.array(waiting, np.int64)
+            pair, n = np.unique(line[1:] * CLASSES + after[line[:-1]], return_counts=True)
+            there = pair >= CLASSES  # ends are counted already
+            return pd.DataFrame({"word": [met[i] for i in pair[there] // CLASSES], "at": pair[there] % CLASSES, "n": n[there]})
+
+        for b in batches:
+            for x in b["text"]:
+                waiting.extend([places.setdefault(w, len(places)) for w in tokens(x)])
+                waiting.append(0)
+                if len(waiting) > 1_000_000:
+                    yield settle()
+                    places, waiting = {b"": 0}, [0]
+        yield settle()
+
+    member = np.eye(CLASSES)[own]
+    # One exchange by word serves both sums.
+    followed = cut_lineage(rows.mapInPandas(count_followed, "word binary, at int, n long").repartition("word")
+                           .groupBy("word", "at").agg(F.sum("n").alias("n"))
+                           .groupBy("word").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")))
+    worth, table = _move_all(followed, member.T @ pairs @ member)
+
+    def settle_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"id": b["id"], "class": [own[kinds.get(w) or _ending(w)] for w in map(bytes, b["word"])]})
+            if len(b):
+                held, to = _choose(b["at"], b["n"], worth)
+                yield pd.DataFrame({"word": b["word"], "n": held.sum(1).astype(np.int64), "class": to})
 
-    numbered = vocabulary.withColumn("id", F.xxhash64("word"))
-    classes, table = _move_all(rows, cut_lineage(numbered.select("id", "word").mapInPandas(begin, "id long, class int")))
-    vocabulary = cut_lineage(numbered.join(classes, "id").select("word", "n", "class"))
+    vocabulary = cut_lineage(followed.mapInPandas(settle_words, "word binary, n long, class int"))
     spread = np.zeros(CLASSES)
     for r in vocabulary.groupBy("class").count().collect():
         spread[r["class"]] = r["count"]
@@ -271,7 +283,7 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
         found = vocabulary.where(F.col("n") >= least).select("word", "class").toArrow()
         of = dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
     ends = int(pairs[0].sum())
-    return ClassModel(words, np.array([r["n"] for r in known], np.int64), np.array([of[w] for w in words], np.int64), vocabulary,
+    return ClassModel(words, np.array([r["n"] for r in known], np.int64), np.array([of[w] for w in words], np.int64), vocabulary, kinds,
                       int(pairs.sum()), distinct if ends else 0, ends, own,
                       np.log10((table + 1) / (table.sum(1, keepdims=True) + CLASSES)),
                       np.log10(table.sum(0) + spread + 1))
@@ -287,11 +299,16 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     words, counts, own, steps, room = model.words, model.counts, model.kind_class, model.steps, model.class_room
-    ends, model_classes = model.ends, model.word_class
+    ends, model_classes, kinds = model.ends, model.word_class, model.kinds
+
+    def before(word: bytes) -> int:
+        """A word's class for the one after it."""
+        return own[kinds.get(word) or _ending(word)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _Places(zip(words, range(len(words))))
         classes = np.append(model_classes, 0)
+        follow = np.array([*map(before, words), 0])
         logs = np.append(np.log10(counts + 1.0), 0.0)
         for b in batches:
             out = []
@@ -300,15 +317,14 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
                 at = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
                 rare = np.flatnonzero(at < 0)
                 others = [found[i] for i in rare.tolist()]
-                rest = Counter(others)
-                number = dict(zip(rest, range(-1, -len(rest) - 1, -1)))
-                line = classes[at]
-                line[rare] = [number[w] for w in others]
-                left, right = np.append(0, line), np.append(line, 0)
-                sure = (left >= 0) & (right >= 0)
+                number: dict[bytes, int] = {}
+                right = np.append(classes[at], 0)
+                right[rare] = [-1 - number.setdefault(w, len(number)) for w in others]
+                left = np.append(0, follow[at])
+                left[rare + 1] = [*map(before, others)]
+                sure = right >= 0
                 out.append((len(found) + 1, len(found) - len(rare) + (ends > 0), logs[at].sum() + np.log10(ends + 1.0),
-                            steps[left[sure], right[sure]].sum() - room[right[right >= 0]].sum(), list(rest), list(rest.values()),
-                            left[~sure], right[~sure]))
+                            steps[left[sure], right[sure]].sum() - room[right[sure]].sum(), list(number), left[~sure], -1 - right[~sure]))
             new = [pa.array(x, f.type) for x, f in zip(zip(*out), ADDED)] if out else [pa.array([], f.type) for f in ADDED]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], *new], names=[*b.schema.names[:-1], *ADDED.names])
 
@@ -323,19 +339,19 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
-                of, n = own[[_ending(bytes(w)) for w in r.rare]], np.zeros(len(r.rare))
+                of, n = np.array([*map(before, map(bytes, r.rare))]), np.zeros(len(r.rare))
                 if r.at is not None:
                     of[r.at], n[r.at] = r.kind, r.n
-                left, right = (np.where(x < 0, of[np.where(x < 0, -1 - x, 0)], x) for x in (r.left, r.right))
-                out.append((r.row, int(r.times[n > 0].sum()), float(r.times @ np.log10(n + 1)), float(steps[left, right].sum() - r.times @ room[of])))
+                n, right = n[r.right], of[r.right]
+                out.append((r.row, int((n > 0).sum()), float(np.log10(n + 1).sum()), float(steps[r.left, right].sum() - room[right].sum())))
             yield pd.DataFrame(out, columns=["_row", "_more", "_more_logs", "_more_moves"])
 
     sums = (listed.join(known, "_row", "left")
-            .select(F.col("_row").alias("row"), F.col("_rare").alias("rare"), F.col("_times").alias("times"), F.col("_left").alias("left"),
+            .select(F.col("_row").alias("row"), F.col("_rare").alias("rare"), F.col("_left").alias("left"),
                     F.col("_right").alias("right"), "at", "n", F.col("class").alias("kind"))
             .mapInPandas(add, "_row long, _more long, _more_logs double, _more_moves double"))
     logs = F.col("_logs") + F.coalesce("_more_logs", F.lit(0.0))
-    return (scored.drop("_rare", "_times", "_left", "_right").join(sums, "_row", "left")
+    return (scored.drop("_rare", "_left", "_right").join(sums, "_row", "left")
             .withColumns({"n_known": F.col("_known") + F.coalesce("_more", F.lit(0)), "train_tokens": F.lit(model.total).cast("long"),
                           "base_score": logs - F.col("n_tokens") * F.log10(F.lit(float(model.total + model.distinct + 1))),
                           "score": logs + F.col("_moves") + F.coalesce("_more_moves", F.lit(0.0))})
