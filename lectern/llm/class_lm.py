@@ -237,21 +237,24 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     pairs = pairs.reshape(KINDS, KINDS)
     own = exchange(pairs)
 
-    def count_followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """How often each word follows each class."""
+    def count_followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each word follows each class, a row for each word."""
         places: dict[bytes, int] = {b"": 0}
         waiting: list[int] = [0]
 
-        def settle() -> pd.DataFrame:
+        def settle() -> pa.RecordBatch:
             met = list(places)
             after = np.array([0, *(own[kinds.get(w) or _ending(w)] for w in met[1:])])
             line = np.array(waiting, np.int64)
             pair, n = np.unique(line[1:] * CLASSES + after[line[:-1]], return_counts=True)
-            there = pair >= CLASSES  # ends are counted already
-            return pd.DataFrame({"word": [met[i] for i in pair[there] // CLASSES], "at": pair[there] % CLASSES, "n": n[there]})
+            ends = np.searchsorted(pair, CLASSES)  # they are counted already
+            place, at, n = pair[ends:] // CLASSES, pair[ends:] % CLASSES, n[ends:]
+            begin = np.searchsorted(place, np.arange(1, len(met) + 1)).astype(np.int32)
+            listed = [pa.ListArray.from_arrays(begin, pa.array(x)) for x in (at.astype(np.int32), n)]
+            return pa.RecordBatch.from_arrays([pa.array(met[1:], pa.binary()), *listed], names=["word", "at", "n"])
 
         for b in batches:
-            for x in b["text"]:
+            for x in b.column(0).to_pylist():
                 waiting.extend([places.setdefault(w, len(places)) for w in tokens(x)])
                 waiting.append(0)
                 if len(waiting) > 1_000_000:
@@ -261,8 +264,8 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
 
     member = np.eye(CLASSES)[own]
     # One exchange by word serves both sums.
-    followed = cut_lineage(rows.mapInPandas(count_followed, "word binary, at int, n long").repartition("word")
-                           .groupBy("word", "at").agg(F.sum("n").alias("n"))
+    followed = cut_lineage(rows.mapInArrow(count_followed, "word binary, at array<int>, n array<long>").repartition("word")
+                           .select("word", F.inline(F.arrays_zip("at", "n"))).groupBy("word", "at").agg(F.sum("n").alias("n"))
                            .groupBy("word").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")))
     worth, table = _move_all(followed, member.T @ pairs @ member)
 
@@ -319,9 +322,10 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
                 others = [found[i] for i in rare.tolist()]
                 number: dict[bytes, int] = {}
                 right = np.append(classes[at], 0)
-                right[rare] = [-1 - number.setdefault(w, len(number)) for w in others]
+                place = np.array([number.setdefault(w, len(number)) for w in others], np.int64)
+                right[rare] = -1 - place
                 left = np.append(0, follow[at])
-                left[rare + 1] = [*map(before, others)]
+                left[rare + 1] = np.array([*map(before, number)], np.int64)[place]
                 sure = right >= 0
                 out.append((len(found) + 1, len(found) - len(rare) + (ends > 0), logs[at].sum() + np.log10(ends + 1.0),
                             steps[left[sure], right[sure]].sum() - room[right[sure]].sum(), list(number), left[~sure], -1 - right[~sure]))
