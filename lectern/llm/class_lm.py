@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,8 +44,12 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _ending(word: bytes) -> int:
-    return 1 + SINGLE + zlib.crc32(word[-2:]) % ENDINGS
+class _Endings(dict):
+    """The kind of all words with the same last two bytes that don't begin on their own."""
+
+    def __missing__(self, ending: bytes) -> int:
+        self[ending] = kind = 1 + SINGLE + zlib.crc32(ending) % ENDINGS
+        return kind
 
 
 class _Places(dict):
@@ -202,15 +206,8 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     kinds = {w: i for i, w in enumerate(words[:SINGLE], 1)}
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        class Kinds(dict):
-            def __missing__(self, word: bytes) -> int:
-                if len(self) > KEPT_WORDS:
-                    self.clear()
-                    self.update(kinds)
-                self[word] = k = _ending(word)
-                return k
-
-        of, sums, waiting, size = Kinds(kinds), np.zeros(KINDS * KINDS, np.int64), [], 0
+        alone, ends = kinds.get, _Endings()
+        sums, waiting, size = np.zeros(KINDS * KINDS, np.int64), [], 0
 
         def settle():
             if waiting:
@@ -221,8 +218,7 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
         for b in batches:
             for x in b["text"]:
                 found = tokens(x)
-                waiting.append(np.fromiter(map(of.__getitem__, found), np.int64, len(found)))
-                waiting[-1] = np.concatenate([[0], waiting[-1]])
+                waiting.append(np.array([0, *(alone(w) or ends[w[-2:]] for w in found)], np.int64))
                 size += len(found) + 1
                 if size > 1_000_000:
                     settle()
@@ -241,14 +237,15 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
         """How often each word follows each class, a row for each word."""
         places: dict[bytes, int] = {b"": 0}
         waiting: list[int] = [0]
+        alone, ends = kinds.get, _Endings()
 
         def settle() -> pa.RecordBatch:
             met = list(places)
-            after = np.array([0, *(own[kinds.get(w) or _ending(w)] for w in met[1:])])
+            after = own[np.array([0, *(alone(w) or ends[w[-2:]] for w in met[1:])])]
             line = np.array(waiting, np.int64)
             pair, n = np.unique(line[1:] * CLASSES + after[line[:-1]], return_counts=True)
-            ends = np.searchsorted(pair, CLASSES)  # they are counted already
-            place, at, n = pair[ends:] // CLASSES, pair[ends:] % CLASSES, n[ends:]
+            first = np.searchsorted(pair, CLASSES)  # ends are counted already
+            place, at, n = pair[first:] // CLASSES, pair[first:] % CLASSES, n[first:]
             begin = np.searchsorted(place, np.arange(1, len(met) + 1)).astype(np.int32)
             listed = [pa.ListArray.from_arrays(begin, pa.array(x)) for x in (at.astype(np.int32), n)]
             return pa.RecordBatch.from_arrays([pa.array(met[1:], pa.binary()), *listed], names=["word", "at", "n"])
@@ -304,14 +301,15 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
     words, counts, own, steps, room = model.words, model.counts, model.kind_class, model.steps, model.class_room
     ends, model_classes, kinds = model.ends, model.word_class, model.kinds
 
-    def before(word: bytes) -> int:
-        """A word's class for the one after it."""
-        return own[kinds.get(word) or _ending(word)]
+    def before(words: Iterable[bytes], ends: _Endings) -> np.ndarray:
+        """The words' classes for those after them."""
+        return own[np.array([kinds.get(w) or ends[w[-2:]] for w in words], np.int64)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _Places(zip(words, range(len(words))))
         classes = np.append(model_classes, 0)
-        follow = np.array([*map(before, words), 0])
+        ends_of = _Endings()
+        follow = np.append(before(words, ends_of), 0)
         logs = np.append(np.log10(counts + 1.0), 0.0)
         for b in batches:
             out = []
@@ -325,7 +323,7 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
                 place = np.array([number.setdefault(w, len(number)) for w in others], np.int64)
                 right[rare] = -1 - place
                 left = np.append(0, follow[at])
-                left[rare + 1] = np.array([*map(before, number)], np.int64)[place]
+                left[rare + 1] = before(number, ends_of)[place]
                 sure = right >= 0
                 out.append((len(found) + 1, len(found) - len(rare) + (ends > 0), logs[at].sum() + np.log10(ends + 1.0),
                             steps[left[sure], right[sure]].sum() - room[right[sure]].sum(), list(number), left[~sure], -1 - right[~sure]))
@@ -340,10 +338,11 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
              .groupBy("_row").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"), F.collect_list("class").alias("class")))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ends_of = _Endings()
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
-                of, n = np.array([*map(before, map(bytes, r.rare))]), np.zeros(len(r.rare))
+                of, n = before(map(bytes, r.rare), ends_of), np.zeros(len(r.rare))
                 if r.at is not None:
                     of[r.at], n[r.at] = r.kind, r.n
                 n, right = n[r.right], of[r.right]
