@@ -40,7 +40,8 @@ def empty_dimension(spark) -> DataFrame:
             "effective_from timestamp, is_effective boolean, load_id bigint")
 
 
-def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_from) -> DataFrame:
+def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_from,
+               last_key: int | None = None) -> DataFrame:
     """Apply one load's after-images (id, text, universo_literario; one per id) to ``dim``.
 
     An id with no current version gets its first one.  An id whose label
@@ -49,6 +50,8 @@ def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_
     nothing, nor does a change from a load that is no newer than the current
     version's, so any load can be replayed at any time.  Expiry and new versions are
     one DataFrame, written as one change.  A ``dim`` without ``text`` stays without it.
+    New keys follow ``last_key``, by default the largest in ``dim``; give it
+    where ``dim`` is only the part of the dimension that holds the ids.
     """
     content = [c for c in ("text", "universo_literario") if c in dim.columns]
     current = dim.where("is_effective").select("id", F.col("universo_literario").alias("_cur"),
@@ -56,7 +59,7 @@ def scd2_apply(dim: DataFrame, after_images: DataFrame, load_id: int, effective_
     cand = after_images.select("id", *content).join(current, "id", "left")
     newer = ~F.col("universo_literario").eqNullSafe(F.col("_cur")) & (F.col("_since") < load_id)
     changed = cand.where(F.col("_has").isNull() | newer)
-    start = dim.agg(F.max("sk")).first()[0] or 0
+    start = last_key if last_key is not None else dim.agg(F.max("sk")).first()[0] or 0
     new_versions = assign_surrogate_keys(
         changed.select("id", *content, F.lit(load_id).cast("bigint").alias("load_id")),
         start=start,

@@ -7,6 +7,8 @@ current value, and a text's readers in an hour is the sum over files.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +62,8 @@ def daily_additions(text_reads: DataFrame) -> DataFrame:
     before = F.lag("readers", 1, 0).over(Window.partitionBy(*REPORT_KEY).orderBy("load_id"))
     return (values.withColumn("change", F.col("readers") - before)
             .groupBy("text_id", utc_date("datetime").alias("read_date"), "load_id").agg(F.sum("change").alias("change")))
+
+
+def dates_of(rows: DataFrame) -> list[date]:
+    """The UTC dates of ``rows``: one value a day of history at most."""
+    return [r[0] for r in rows.select(utc_date("datetime")).distinct().collect()]

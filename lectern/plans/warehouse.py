@@ -15,13 +15,19 @@ Layout under ``root``::
     silver/{texts,reads,entities}_delta/load_id=k
     silver/{entities_clean,texts_clean,text_id_map}/load_id=k   rows added by load k
     silver/texts_enriched/load_id=k
-    silver/texts_stream/batch=k                  keyed state (upsert): labels; texts stay in texts_clean
+    silver/texts_stream/batch=k/bucket=b         keyed state (upsert): labels; texts stay in texts_clean
     silver/texts_stream_changes/load_id=k        its change feed
-    silver/reads_reports/batch=k                 latest report per (file, text, hour)
-    gold/dim_text/batch=k                        type-2 dimension, also without the texts
+    silver/reads_reports/load_id=k               what load k adds to the report of a (file, text, hour)
+    silver/reads_reports_merged/batch=k          those additions summed up to load k, every few loads
+    gold/dim_text/batch=k/bucket=b               type-2 dimension, also without the texts
     gold/fact_reads/read_date=d                  readership fact, by UTC date
     gold/fact_reads_changes/load_id=k            its change feed
     _progress/<step>/load_id=k                   step markers (an empty _SUCCESS file)
+    _layout/buckets=n                            number of buckets, kept for good
+
+Keyed state and dimension are split into buckets by a hash of the id.  A
+load writes only the buckets it touches; the table after load k is each
+bucket's newest folder up to k.
 """
 
 from __future__ import annotations
@@ -29,9 +35,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
@@ -43,7 +50,7 @@ from lectern.operators import classify, dedup, dimension, merge, predictions
 from lectern.operators.changes import change_feed
 from lectern.operators.entities import entity_mentions
 from lectern.operators.loads import load_ids
-from lectern.operators.readership import REPORT_KEY
+from lectern.operators.readership import REPORT_KEY, dates_of
 from lectern.operators.snapshots import snapshot_delta
 from lectern.plans import labels
 from lectern.schemas import LINEAGE
@@ -83,8 +90,8 @@ SCHEMAS = {
     "silver/texts_stream": _schema(("id", S), ("universo_literario", S)),
     "silver/texts_stream_changes": _schema(("id", S), ("change_action", S), ("is_update", B),
                                            ("universo_literario", S)),
-    "silver/reads_reports": _schema(("etl_source", S), ("text_id", S), ("datetime", T), ("readers", L),
-                                    ("changed", B)),
+    "silver/reads_reports": _schema(("etl_source", S), ("text_id", S), ("datetime", T), ("change", L)),
+    "silver/reads_reports_merged": _schema(("etl_source", S), ("text_id", S), ("datetime", T), ("change", L)),
     "gold/dim_text": _schema(("sk", L), ("id", S), ("universo_literario", S),
                              ("effective_from", T), ("is_effective", B), ("load_id", L)),
     "gold/fact_reads": _schema(("text_sk", L), ("text_id", S), ("datetime", T), ("readers", L), ("load_id", L)),
@@ -102,12 +109,16 @@ class Warehouse:
     """The warehouse over one root folder, fed by the delivered tables under ``base``.
 
     Texts get the labels of ``model`` if there is one, else those of the
-    delivered ``text_predictions``.
+    delivered ``text_predictions``.  ``buckets`` counts for a new root only:
+    choose it so that a bucket's rows suit a few tasks.  Every
+    ``merge_every`` loads, the additions to readership reports are summed up.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str, sources=tuple(SOURCES), rescore: bool = False,
-                 model: PipelineModel | None = None):
+                 model: PipelineModel | None = None, buckets: int = 16, merge_every: int = 8):
         self.spark = spark
+        self._new_buckets = buckets
+        self.merge_every = merge_every
         self.model = model
         # With rescore, every stored text takes each classifier run's answer, not only new texts.
         self.rescore = rescore
@@ -153,15 +164,37 @@ class Warehouse:
             return self.spark.createDataFrame([], SCHEMAS[table])
         return self.spark.read.schema(SCHEMAS[table]).parquet(*[self.path(table, j) for j in loads])
 
-    def read_batch(self, table: str, before: int) -> DataFrame:
-        """The latest committed state batch of ``table`` older than load ``before`` (empty if none)."""
-        older = [j for j in self._committed(table, "batch") if j < before]
-        if not older:
+    @cached_property
+    def buckets(self) -> int:
+        """Number of buckets of the keyed tables, fixed when the first one is written."""
+        for name in list_subdirs(self.spark, self.path("_layout")):
+            return int(name.split("=", 1)[1])
+        touch_success(self.spark, self.path(f"_layout/buckets={self._new_buckets}"))
+        return self._new_buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def touched(self, rows: DataFrame) -> set[int]:
+        """The buckets that the ids of ``rows`` belong to."""
+        return {r["bucket"] for r in rows.select(self._bucket()).distinct().collect()}
+
+    def read_state(self, table: str, k: int, only: set[int] | None = None) -> DataFrame:
+        """A keyed table after load k: each bucket as the last load up to k left it; just ``only`` if given."""
+        newest = {}
+        for j in self._committed(table, "batch"):
+            if j <= k:
+                folder = self.path(table, j, "batch")
+                newest |= {name: f"{folder}/{name}" for name in list_subdirs(self.spark, folder) if name.startswith("bucket=")}
+        paths = [p for name, p in newest.items() if only is None or int(name.split("=", 1)[1]) in only]
+        if not paths:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table, older[-1], "batch"))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
-    def read_state(self, table: str, k: int) -> DataFrame:
-        return self.read_batch(table, k + 1)
+    def write_state(self, rows: DataFrame, table: str, k: int) -> None:
+        """Write whole buckets of a keyed table as load k leaves them; a large one is spread over several tasks."""
+        (rows.select(*SCHEMAS[table].names, self._bucket()).hint("rebalance", F.col("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.path(table, k, "batch")))
 
     def write(self, df: DataFrame, table: str, k: int, kind: str = "load_id") -> None:
         cols = [f.name for f in SCHEMAS[table].fields]
@@ -289,17 +322,12 @@ class Warehouse:
         """Merge enriched load k into the keyed state; the feed is written before the state."""
         source = self.read_load("silver/texts_enriched", k).select("id", "universo_literario")
         merge.require_unique_key(source, ["id"])
-        prev = self.read_batch("silver/texts_stream", k)
         if self.rescore:
-            source = self._rescored_source(prev, source, k)
-        # Only the ids this load touches can change: merge and diff those, carry the rest over.
-        keys = source.select("id")
-        before = prev.join(keys, "id", "left_semi")
+            source = self._rescored_source(self.read_state("silver/texts_stream", k - 1), source, k)
+        before = self.read_state("silver/texts_stream", k - 1, self.touched(source))
         after = merge.upsert(before, source, ["id"], ["universo_literario"])
-        feed = change_feed(before, after, ["id"], ["universo_literario"])
-        state = prev.join(keys, "id", "left_anti").unionByName(after)
-        self.write(feed, "silver/texts_stream_changes", k)
-        self.write(state, "silver/texts_stream", k, "batch")
+        self.write(change_feed(before, after, ["id"], ["universo_literario"]), "silver/texts_stream_changes", k)
+        self.write_state(after, "silver/texts_stream", k)
 
     def _rescored_source(self, prev: DataFrame, enriched: DataFrame, k: int) -> DataFrame:
         """New texts as enriched, plus every stored text that run k scored, with that run's label."""
@@ -310,9 +338,10 @@ class Warehouse:
     def dim(self, k: int) -> None:
         """Apply load k's after-images to the type-2 dimension (expiry and versions in one write)."""
         after = self.read_load("silver/texts_stream_changes", k).where(F.col("change_action") == "INSERT")
-        prev = self.read_batch("gold/dim_text", k)
+        prev = self.read_state("gold/dim_text", k - 1, self.touched(after))
+        last_key = self.read_state("gold/dim_text", k - 1).agg(F.max("sk")).first()[0] or 0
         eff = self.raw("texts", k).agg(F.min("etl_created_at")).first()[0]
-        self.write(dimension.scd2_apply(prev, after, k, eff), "gold/dim_text", k, "batch")
+        self.write_state(dimension.scd2_apply(prev, after, k, eff, last_key), "gold/dim_text", k)
 
     def fact(self, k: int) -> None:
         """Upsert load k's changed (text, hour) rows into the fact, rewriting only changed dates."""
@@ -321,16 +350,38 @@ class Warehouse:
             self._stage_fact(k, staging)
         self._replace_dates(staging)
 
+    def report_additions(self, before: int) -> DataFrame:
+        """Additions to readership reports by loads before ``before``; older ones come summed up."""
+        merged = [j for j in self._committed("silver/reads_reports_merged", "batch") if j < before]
+        later = [j for j in self._committed("silver/reads_reports", "load_id") if j < before and j > max(merged, default=j - 1)]
+        paths = [self.path("silver/reads_reports", j) for j in later]
+        if merged:
+            paths.append(self.path("silver/reads_reports_merged", merged[-1], "batch"))
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS["silver/reads_reports"])
+        return self.spark.read.schema(SCHEMAS["silver/reads_reports"]).parquet(*paths)
+
     def reports(self, k: int) -> None:
-        """Fold load k's readership into the latest report per (file, text, hour), flagging changes."""
+        """Write what load k adds to the report of each (file, text, hour): nothing where it repeats the known value.
+
+        A report's value is the sum of its additions, so a load writes in
+        proportion to what it changes, however long the history is.
+        """
         if "reads" not in self.sources:
             return
-        prev_reports = self.read_batch("silver/reads_reports", k)
-        vals = self.read_load("bronze/reads", k).groupBy(*REPORT_KEY).agg(F.max("readers").alias("_new"))
-        j = prev_reports.drop("changed").join(vals, REPORT_KEY, "full_outer")
-        changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("readers"))
-        self.write(j.select(*REPORT_KEY, F.coalesce("_new", "readers").alias("readers"), changed.alias("changed")),
-                   "silver/reads_reports", k, "batch")
+        known = self.report_additions(k).withColumn("_now", F.lit(None).cast("bigint"))
+        new = self.read_load("bronze/reads", k).select(*REPORT_KEY, F.lit(None).cast("bigint").alias("change"), F.col("readers").alias("_now"))
+        both = known.unionByName(new).groupBy(*REPORT_KEY).agg(F.sum("change").alias("_before"), F.max("_now").alias("_now"))
+        changed = both.where(F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_before")))
+        self.write(changed.withColumn("change", F.col("_now") - F.coalesce("_before", F.lit(0))), "silver/reads_reports", k)
+        self._merge_reports(k)
+
+    def _merge_reports(self, k: int) -> None:
+        merged = max((j for j in self._committed("silver/reads_reports_merged", "batch") if j < k), default=None)
+        unmerged = [j for j in self._committed("silver/reads_reports", "load_id") if j <= k and (merged is None or j > merged)]
+        if len(unmerged) >= self.merge_every:
+            total = self.report_additions(k + 1).groupBy(*REPORT_KEY).agg(F.sum("change").alias("change"))
+            self.write(total, "silver/reads_reports_merged", k, "batch")
 
     def text_keys(self, k: int) -> DataFrame:
         """For every delivered text id, the dimension versions of its kept id and the loads each holds for."""
@@ -359,18 +410,19 @@ class Warehouse:
     def _stage_fact(self, k: int, staging: str) -> None:
         """Write the changed fact rows, the fact feed and the merged dates of load k."""
         key = ["text_id", "datetime"]
-        reports = self.read_state("silver/reads_reports", k)
-        delta_keys = cut_lineage(self.changed_hours(k))
-        moved = (reports.where("changed").select(*key).unionByName(delta_keys)
-                 .unionByName(self.newly_keyed(k)).distinct())
-        totals = reports.join(moved, key, "left_semi").groupBy(*key).agg(F.sum("readers").alias("readers"))
+        added = self.read_load("silver/reads_reports", k).select(*key, "change", F.lit(False).alias("_in_delta"))
+        delivered = self.changed_hours(k).select(*key, F.lit(0).alias("change"), F.lit(True).alias("_in_delta"))
+        keyed = self.newly_keyed(k).select(*key, F.lit(0).alias("change"), F.lit(False).alias("_in_delta"))
+        moved = cut_lineage(added.unionByName(delivered).unionByName(keyed).groupBy(*key).agg(
+            F.sum("change").alias("change"), F.bool_or("_in_delta").alias("_in_delta")))
         old = self._same_dates(moved).select(
             *key, F.col("readers").alias("old_readers"), F.col("text_sk").alias("old_sk"),
             F.col("load_id").alias("_old_load"), F.lit(True).alias("had"))
         this_load = F.lit(k).cast("bigint")
-        dated = (totals.join(delta_keys.withColumn("_in_delta", F.lit(True)), key, "left").join(old, key, "left")
+        dated = (moved.join(old, key, "left")
+                 .withColumn("readers", F.coalesce("old_readers", F.lit(0)) + F.col("change"))
                  .withColumn("load_id", F.when(F.col("_in_delta"), this_load).otherwise(F.coalesce("_old_load", this_load)))
-                 .withColumn("had", F.coalesce("had", F.lit(False))).drop("_in_delta", "_old_load"))
+                 .withColumn("had", F.coalesce("had", F.lit(False))).drop("_in_delta", "_old_load", "change"))
         changes_path = self.path("gold/_staging/fact_changes", k)
         self.with_text_sk(dated, k).write.mode("overwrite").parquet(changes_path)
         rows = self.spark.read.parquet(changes_path)
@@ -381,9 +433,8 @@ class Warehouse:
         self._stage_dates(rows, staging)
 
     def _same_dates(self, rows: DataFrame) -> DataFrame:
-        """The fact's rows of every date that ``rows`` touch."""
-        dates = rows.select(utc_date("datetime").alias("read_date")).distinct()
-        return self.read_fact().join(dates, "read_date", "left_semi")
+        """The fact's rows of every date that ``rows`` touch; no other date's files are read."""
+        return self.read_fact().where(F.col("read_date").isin(dates_of(rows)))
 
     def _stage_dates(self, rows: DataFrame, staging: str) -> None:
         """Write the dates that ``rows`` touch as they are once ``rows`` replace their former selves."""
