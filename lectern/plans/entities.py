@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.text import TOKEN_PATTERN, normalize_name, word_tokens
-from lectern.operators import dedup, entities, readership
+from lectern.operators import dedup, entities, network, readership
 from lectern.operators.snapshots import deltas_by_load
 from lectern.operators.votes import plurality
 from lectern.session import cut_lineage
@@ -90,6 +90,11 @@ def entity_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     return entities.cooccurrence(entities.mention_arrays(clean, m))
 
 
+def entity_prominence(spark: SparkSession, base: str) -> DataFrame:
+    """Names ranked by their standing among the names they appear with, not by how often they appear."""
+    return network.prominence(entity_cooccurrence(spark, base))
+
+
 def readers_by_entity(spark: SparkSession, base: str) -> DataFrame:
     """Total readers of the texts mentioning each entity name (0 when none were read)."""
     bt = read_source(spark, base, "book_texts")
