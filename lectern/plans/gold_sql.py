@@ -114,7 +114,16 @@ SELECT universo_literario, count(*) AS n_texts, min(length(text)) AS min_chars,
 FROM state GROUP BY universo_literario
 """
 
+ERASE_WITHDRAWN_TEXTS_SQL = f"""
+WITH {GOLD_CTES},
+delivery AS (SELECT max(load_id) AS l FROM book_texts WHERE text IS NOT NULL AND regexp_full_match(id, '[0-9a-f]{{40}}')),
+files AS (SELECT text, count(*) AS n_files, bool_or(load_id = l) AS still FROM ct_s, delivery GROUP BY text)
+SELECT c.id, f.n_files, (SELECT count(*) FROM dim d WHERE d.id = c.id) AS n_versions
+FROM clean c JOIN files f USING (text) WHERE NOT f.still
+"""
+
 ORACLES = {
+    "erase_withdrawn_texts": ERASE_WITHDRAWN_TEXTS_SQL,
     "enrich_texts": ENRICH_TEXTS_SQL,
     "texts_upsert": TEXTS_UPSERT_SQL,
     "texts_change_feed": TEXTS_CHANGE_FEED_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.keys import hour_of_day, utc_date
-from lectern.operators import dedup, readership
+from lectern.operators import dedup, forecast, readership
 from lectern.operators.readership import REPORT_KEY
 from lectern.operators.snapshots import deltas_by_load, removed_by_load
 from lectern.sources.tables import read_source
@@ -193,3 +193,8 @@ def export_file_coverage(spark: SparkSession, base: str) -> DataFrame:
     out = cover.join(gone, ["load_id", "etl_source"], "full_outer").fillna(0, ["rows", "n_texts", "n_hours"])
     return out.select("load_id", "etl_source", "rows", "n_texts", "n_hours", "first_hour", "last_hour",
                       F.coalesce("vanished_keys", F.lit(0)).cast("bigint").alias("vanished_keys"))
+
+
+def forecast_readers(spark: SparkSession, base: str) -> DataFrame:
+    """Each text's expected readers on the seven days after every load's export."""
+    return forecast.forecast_readers(_reads(spark, base))

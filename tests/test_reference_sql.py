@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import entities, gold, labels, landing, reads, streams, texts, warehouse
+from lectern.plans import entities, erasure, gold, labels, landing, reads, streams, texts, warehouse
 from lectern.plans.oracles import ORACLES
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import DATA_DIR, odd_dir
@@ -46,6 +46,7 @@ QUERIES = {
     "text_revisions": texts.text_revisions, "label_entity_conflicts": entities.label_entity_conflicts,
     "missing_entity_names": entities.missing_entity_names,
     "export_file_coverage": reads.export_file_coverage,
+    "erase_withdrawn_texts": erasure.erase_withdrawn_texts,
 }
 
 DIRS = [f"{DATA_DIR}/sf0.001"] + ([odd_dir()] if odd_dir() else [])
