@@ -18,18 +18,36 @@ from lectern.sources.landing import valid_read
 REPORT_KEY = ["etl_source", "text_id", "datetime"]
 
 
+def by_text(rows: DataFrame, *spread: str) -> DataFrame:
+    """``rows`` with all those of a text in one task, in the order they came.
+
+    Exports list a text's hours one after another, so rows moved like this
+    compress well, and groupings by ``text_id`` and more need no other
+    exchange.  No task has to hold a table of all its input before it.  Where
+    ``text_id`` may be NULL, ``spread`` names columns by which such rows are
+    spread; group by ``part`` as well then.
+    """
+    if not spread:
+        return rows.repartition("text_id")
+    part = F.when(F.col("text_id").isNull(), F.pmod(F.xxhash64(*spread), F.lit(1024)))
+    return rows.withColumn("part", part).repartition("text_id", "part")
+
+
 def valid_reads(text_reads: DataFrame) -> DataFrame:
     return text_reads.where(valid_read())
 
 
 def report_values(valid: DataFrame) -> DataFrame:
-    """One value per report key and load: the largest readers among its rows."""
-    return valid.groupBy(*REPORT_KEY, "load_id").agg(F.max("readers").alias("readers"))
+    """One value per report key and load: the largest readers among its rows.
+
+    Compared as structs, rows are grouped by one sort, which windows over a key's loads can use too.
+    """
+    return by_text(valid).groupBy(*REPORT_KEY, "load_id").agg(F.max(F.struct("readers"))["readers"].alias("readers"))
 
 
 def latest_reports(valid: DataFrame) -> DataFrame:
     """Per report key, the value of the largest load holding it (largest readers on ties)."""
-    g = valid.groupBy(*REPORT_KEY).agg(F.max(F.struct("load_id", "readers")).alias("m"))
+    g = by_text(valid).groupBy(*REPORT_KEY).agg(F.max(F.struct("load_id", "readers")).alias("m"))
     return g.select(*REPORT_KEY, F.col("m.load_id").alias("load_id"), F.col("m.readers").alias("readers"))
 
 
