@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.keys import hour_of_day, utc_date
@@ -33,7 +33,8 @@ def hourly_readers(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_delta_reads(spark: SparkSession, base: str) -> DataFrame:
     """Per load, distinct readership tuples new or changed since the previous load, lineage ignored."""
-    return deltas_by_load(_reads(spark, base), READ_TUPLE)
+    rows = readership.by_text(_reads(spark, base), *READ_TUPLE)
+    return deltas_by_load(rows, [*READ_TUPLE, "part"]).drop("part")
 
 
 def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +55,7 @@ def late_reads(spark: SparkSession, base: str) -> DataFrame:
     """Report keys first delivered after a load whose export already covered their hour."""
     valid = readership.valid_reads(_reads(spark, base))
     cut = _cutoffs(valid)
-    first = valid.groupBy(*REPORT_KEY).agg(F.min("load_id").alias("first_load_id"))
+    first = readership.by_text(valid).groupBy(*REPORT_KEY).agg(F.min("load_id").alias("first_load_id"))
     prev_cut = F.lit(None).cast("timestamp")
     for k, c in sorted(cut.items()):
         prev_cut = F.when(F.col("first_load_id") - 1 == k, F.lit(c).cast("timestamp")).otherwise(prev_cut)
@@ -85,7 +86,7 @@ def reads_growth_by_load(spark: SparkSession, base: str) -> DataFrame:
     size = valid.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"), F.max("datetime").alias("cutoff"))
     values = readership.report_values(valid).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("report_keys"), F.sum("readers").alias("readers"))
-    new = deltas_by_load(valid, REPORT_KEY).groupBy("load_id").agg(F.count(F.lit(1)).alias("new_keys"))
+    new = deltas_by_load(readership.by_text(valid), REPORT_KEY).groupBy("load_id").agg(F.count(F.lit(1)).alias("new_keys"))
     out = size.join(values, "load_id", "left").join(new, "load_id", "left")
     return out.select("load_id", "rows", F.coalesce("report_keys", F.lit(0)).alias("report_keys"), "cutoff",
                       "readers", F.coalesce("new_keys", F.lit(0)).alias("new_keys"))
@@ -94,30 +95,30 @@ def reads_growth_by_load(spark: SparkSession, base: str) -> DataFrame:
 def reads_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per load: repeated rows, NULL and negative values, orphan ids and hours shared by files."""
     tr = _reads(spark, base)
-    ids = read_source(spark, base, "book_texts").select(F.col("id").alias("text_id")).distinct()
-    all_cols = tr.columns
-    distinct_rows = tr.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n")).groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("_distinct"))
-    per_text = tr.where(F.col("text_id").isNotNull()).groupBy("load_id", "text_id").agg(F.count(F.lit(1)).alias("_n"))
-    known = per_text.join(ids, "text_id", "left_anti").groupBy("load_id").agg(F.sum("_n").alias("orphan_rows"))
-    shared = (tr.where(F.col("text_id").isNotNull() & F.col("datetime").isNotNull())
-                .groupBy("load_id", "text_id", "datetime").agg(F.countDistinct("etl_source").alias("_f"))
-                .where(F.col("_f") >= 2).groupBy("load_id").agg(F.count(F.lit(1)).alias("shared_keys")))
-    base_counts = tr.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("readers").isNull().cast("int")).alias("null_readers"),
-        F.sum(F.col("text_id").isNull().cast("int")).alias("null_text_id"),
-        F.sum(F.col("datetime").isNull().cast("int")).alias("null_datetime"),
-        F.sum(F.coalesce((F.col("readers") < 0).cast("int"), F.lit(0))).alias("negative_readers"),
-    )
-    out = (base_counts.join(distinct_rows, "load_id", "left").join(known, "load_id", "left")
-                      .join(shared, "load_id", "left"))
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return out.select("load_id", z("rows").alias("rows"),
-                      (F.col("rows") - F.col("_distinct")).cast("bigint").alias("repeat_rows"),
-                      z("null_readers").alias("null_readers"), z("null_text_id").alias("null_text_id"),
-                      z("null_datetime").alias("null_datetime"), z("negative_readers").alias("negative_readers"),
-                      z("orphan_rows").alias("orphan_rows"), z("shared_keys").alias("shared_keys"))
+    ids = read_source(spark, base, "book_texts").select(F.col("id").alias("text_id"), F.lit(True).alias("known")).distinct()
+    hour = ["load_id", "text_id", "part", "datetime"]
+    others = [c for c in tr.columns if c not in hour]
+    # The struct has rows grouped by one sort, which serves the hours as well.
+    distinct = readership.by_text(tr, *READ_TUPLE).groupBy(*hour, *others).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("readers"))["readers"].alias("reported"))
+
+    def rows_where(failing: Column) -> Column:
+        return F.sum(F.when(failing, F.col("n")).otherwise(0))
+
+    hours = distinct.groupBy(*hour).agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeat_rows"),
+        rows_where(F.col("reported").isNull()).alias("null_readers"), rows_where(F.col("reported") < 0).alias("negative_readers"),
+        (F.min("etl_source") != F.max("etl_source")).alias("shared"))
+    texts = hours.groupBy("load_id", "text_id", "part").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "repeat_rows", "null_readers", "negative_readers")],
+        F.sum(F.when(F.col("datetime").isNull(), F.col("rows")).otherwise(0)).alias("null_datetime"),
+        F.count_if(F.col("shared") & F.col("text_id").isNotNull() & F.col("datetime").isNotNull()).alias("shared_keys"))
+    no_text, orphan = F.col("text_id").isNull(), F.col("text_id").isNotNull() & F.col("known").isNull()
+    return texts.join(ids, "text_id", "left").groupBy("load_id").agg(
+        F.sum("rows").alias("rows"), F.sum("repeat_rows").alias("repeat_rows"), F.sum("null_readers").alias("null_readers"),
+        F.sum(F.when(no_text, F.col("rows")).otherwise(0)).alias("null_text_id"), F.sum("null_datetime").alias("null_datetime"),
+        F.sum("negative_readers").alias("negative_readers"),
+        F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_rows"), F.sum("shared_keys").alias("shared_keys"))
 
 
 def orphan_reads(spark: SparkSession, base: str) -> DataFrame:
