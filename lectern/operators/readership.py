@@ -18,6 +18,15 @@ from lectern.sources.landing import valid_read
 REPORT_KEY = ["etl_source", "text_id", "datetime"]
 
 
+def spread_evenly(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with those equal in ``columns`` in one task, over all ``spark.sql.shuffle.partitions``.
+
+    Readership compresses so well that adaptive execution, which looks at
+    bytes, would give a task millions of rows to hold.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def by_text(rows: DataFrame, *spread: str) -> DataFrame:
     """``rows`` with all those of a text in one task, in the order they came.
 
@@ -28,9 +37,9 @@ def by_text(rows: DataFrame, *spread: str) -> DataFrame:
     spread; group by ``part`` as well then.
     """
     if not spread:
-        return rows.repartition("text_id")
+        return spread_evenly(rows, "text_id")
     part = F.when(F.col("text_id").isNull(), F.pmod(F.xxhash64(*spread), F.lit(1024)))
-    return rows.withColumn("part", part).repartition("text_id", "part")
+    return spread_evenly(rows.withColumn("part", part), "text_id", "part")
 
 
 def valid_reads(text_reads: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def test_rows_are_moved_once_by_text(spark, base, query):
     assert moves_rows_as_read(query(spark, base))
 
 
+@pytest.mark.parametrize("query", [reads.late_reads])
+def test_no_task_takes_over_the_rows_of_others(spark, base, query):
+    """Adaptive execution joins small partitions, unless their number is given."""
+    moved = [line for line in plan_of(query(spark, base)) if "Exchange hashpartitioning" in line and "datetime" not in line]
+    assert any("REPARTITION_BY_NUM" in line for line in moved) and not any("REPARTITION_BY_COL" in line for line in moved)
+
+
 def test_daily_additions_move_rows_once(spark, base):
     assert moves_rows_as_read(readership.daily_additions(spark.read.parquet(f"{base}/text_reads.parquet")))
 
