@@ -19,11 +19,14 @@ def _reads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _attributed(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly rows credited to surviving text ids: id, datetime, readers (summed per id and hour)."""
+    """Hourly rows credited to surviving text ids: id, read_date, datetime, readers (summed per id and hour).
+
+    They move by text and day, so that a text with many copies is no single task's work.
+    """
     hourly = readership.hourly_readers(_reads(spark, base))
     id_map = dedup.text_id_map(read_source(spark, base, "book_texts"))
-    att = readership.attribute_to_texts(hourly, id_map)
-    return att.groupBy("id", "datetime").agg(F.sum("readers").alias("readers"))
+    att = readership.attribute_to_texts(hourly, id_map).withColumn("read_date", utc_date("datetime"))
+    return readership.spread_evenly(att, "id", "read_date").groupBy("id", "read_date", "datetime").agg(F.sum("readers").alias("readers"))
 
 
 def hourly_readers(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +146,7 @@ def texts_without_reads(spark: SparkSession, base: str) -> DataFrame:
 def daily_readers_per_text(spark: SparkSession, base: str) -> DataFrame:
     """Readers per clean text and UTC day, copies credited to the surviving text."""
     att = _attributed(spark, base)
-    return att.groupBy("id", utc_date("datetime").alias("read_date")).agg(
+    return att.groupBy("id", "read_date").agg(
         F.sum("readers").alias("readers"), F.count(F.lit(1)).alias("n_hours"))
 
 

@@ -53,6 +53,11 @@ def test_no_task_takes_over_the_rows_of_others(spark, base, query):
     assert any("REPARTITION_BY_NUM" in line for line in moved) and not any("REPARTITION_BY_COL" in line for line in moved)
 
 
+def test_readers_of_surviving_texts_move_by_day(spark, base):
+    moved = [line for line in plan_of(reads.text_read_span(spark, base)) if "Exchange hashpartitioning(id" in line and "read_date" in line]
+    assert len(moved) == 1 and "REPARTITION_BY_NUM" in moved[0]
+
+
 def test_daily_additions_move_rows_once(spark, base):
     assert moves_rows_as_read(readership.daily_additions(spark.read.parquet(f"{base}/text_reads.parquet")))
 
