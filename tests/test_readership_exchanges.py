@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lectern.operators import readership
 from lectern.plans import reads
 from lectern.plans.warehouse import Warehouse
-from lectern.schemas import TEXT_READS
+from lectern.schemas import BOOK_TEXTS, TEXT_READS
 
 AT = datetime(2024, 3, 4, 5, tzinfo=timezone.utc)
 
@@ -74,3 +74,23 @@ def test_a_load_is_compared_in_one_exchange(spark, base, tmp_path):
     assert moves_rows_as_read(wh._compare_reads(2))
     changed = wh.compared_reads(2).select("text_id", F.array_sort("readers"), "in_delta", F.array_sort("reports")).collect()
     assert [tuple(r) for r in changed] == [("t", [3, 6], True, [("a", 1), ("b", 3)])]
+
+
+@pytest.fixture()
+def interrupted(spark, tmp_path):
+    """Three loads made up for the test: load 2 lacks two reports of load 1, which load 3 delivers again, one of them changed."""
+    reads = [(AT, n, text, 0, AT, "a", load) for load, text, n in [(1, "t", 5), (1, "u", 5), (1, "v", 5), (2, "v", 5), (3, "t", 5), (3, "u", 7), (3, "v", 5)]]
+    texts = [(f"{i:040x}", body, AT, source, load) for i, body, source, load in [(1, "x", "f", 1), (1, "x", "f", 2), (2, "y", "g", 2), (2, "y", "h", 2)]]
+    spark.createDataFrame(reads, TEXT_READS).write.parquet(f"{tmp_path}/text_reads.parquet")
+    spark.createDataFrame(texts, BOOK_TEXTS).write.parquet(f"{tmp_path}/book_texts.parquet")
+    return str(tmp_path)
+
+
+def test_known_reports_are_read_only_where_the_last_load_lacks_them(spark, interrupted, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh", interrupted, sources=("reads",))
+    wh.run(loads=[1, 2], until="reports")
+    assert sorted(r["text_id"] for r in wh.missing_reports(2).collect()) == ["t", "u"]
+    assert not any("reads_reports" in f for f in wh._compare_reads(3).inputFiles())
+    wh.run(loads=[3], until="reports")
+    assert [tuple(r) for r in wh.read_load("silver/reads_reports", 3).select("text_id", "change").collect()] == [("u", 2)]
+    assert wh.missing_reports(3).count() == 0
