@@ -94,3 +94,11 @@ def test_known_reports_are_read_only_where_the_last_load_lacks_them(spark, inter
     wh.run(loads=[3], until="reports")
     assert [tuple(r) for r in wh.read_load("silver/reads_reports", 3).select("text_id", "change").collect()] == [("u", 2)]
     assert wh.missing_reports(3).count() == 0
+
+
+def test_text_deltas_move_digests_of_the_load_before(spark, interrupted, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh", interrupted, sources=("texts",))
+    wh.run(until="delta")
+    assert [tuple(r) for r in wh.read_load("silver/texts_delta", 2).collect()] == [(f"{2:040x}", "y")]
+    delta = wh._new_texts(wh.read_load("bronze/texts", 2), wh.read_load("bronze/texts", 1))
+    assert not any("Exchange" in line and "text#" in line for line in plan_of(delta))
