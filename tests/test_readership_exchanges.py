@@ -46,7 +46,7 @@ def test_rows_are_moved_once_by_text(spark, base, query):
     assert moves_rows_as_read(query(spark, base))
 
 
-@pytest.mark.parametrize("query", [reads.late_reads, reads.hourly_profile, reads.hourly_readers, reads.reads_growth_by_load])
+@pytest.mark.parametrize("query", [reads.late_reads, reads.hourly_profile, reads.hourly_readers, reads.reads_growth_by_load, reads.snapshot_delta_reads])
 def test_no_task_takes_over_the_rows_of_others(spark, base, query):
     """Adaptive execution joins small partitions, unless their number is given."""
     moved = [line for line in plan_of(query(spark, base)) if "Exchange hashpartitioning" in line and "datetime" not in line]
