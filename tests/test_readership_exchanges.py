@@ -62,6 +62,11 @@ def test_daily_additions_move_rows_once(spark, base):
     assert moves_rows_as_read(readership.daily_additions(spark.read.parquet(f"{base}/text_reads.parquet")))
 
 
+def test_daily_additions_use_every_partition(spark, base):
+    added = plan_of(readership.daily_additions(spark.read.parquet(f"{base}/text_reads.parquet")))
+    assert any("Exchange hashpartitioning(text_id" in line and "REPARTITION_BY_NUM" in line for line in added)
+
+
 def test_quality_report_counts_each_defect_in_one_pass(spark, base):
     report = reads.reads_quality_report(spark, base)
     assert sum("Exchange" in line and "datetime" in line for line in plan_of(report)) == 0
