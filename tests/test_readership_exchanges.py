@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators import readership
 from lectern.plans import reads
+from lectern.plans.late_loads import AmendedWarehouse
 from lectern.plans.warehouse import Warehouse
 from lectern.schemas import BOOK_TEXTS, TEXT_READS
+from lectern.streaming.state import AppendLog
 
 AT = datetime(2024, 3, 4, 5, tzinfo=timezone.utc)
 
@@ -107,3 +110,47 @@ def test_text_deltas_move_digests_of_the_load_before(spark, interrupted, tmp_pat
     assert [tuple(r) for r in wh.read_load("silver/texts_delta", 2).collect()] == [(f"{2:040x}", "y")]
     delta = wh._new_texts(wh.read_load("bronze/texts", 2), wh.read_load("bronze/texts", 1))
     assert not any("Exchange" in line and "text#" in line for line in plan_of(delta))
+
+
+def stages_of(spark, work) -> int:
+    """Stages of the longest job that ``work`` runs: one more than the exchanges in a row."""
+    group = f"stages-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    return max(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group))
+
+
+def hours_of_days(spark, columns, *rest):
+    """Rows made up for the test: one hour of three days for two texts."""
+    return spark.createDataFrame([(text, AT + timedelta(days=d), d, *rest) for text in ("t", "u") for d in range(3)], columns)
+
+
+def test_changed_dates_are_written_by_the_tasks_that_read_them(spark, interrupted, tmp_path):
+    wh, staging = Warehouse(spark, f"{tmp_path}/wh", interrupted), f"{tmp_path}/staged"
+    rows = hours_of_days(spark, "text_id string, datetime timestamp, readers bigint, text_sk bigint, load_id bigint", 1, 1)
+    rows.write.parquet(staging)
+    assert stages_of(spark, lambda: wh._replace_dates(staging)) == 1
+    assert sorted(wh.read_fact().select(*rows.columns).collect()) == sorted(rows.collect())
+    assert len(wh.read_fact().inputFiles()) == 3
+
+
+def test_a_fact_is_restored_in_one_exchange(spark, interrupted, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh", interrupted)
+    feed = hours_of_days(spark, "text_id string, datetime timestamp, readers bigint, text_sk bigint, change_action string, is_update boolean", 1, "INSERT", False)
+    wh.write(feed, "gold/fact_reads_changes", 1)
+    wh.write(feed.where("text_id = 't'").withColumn("readers", F.lit(9).cast("bigint")), "gold/fact_reads_changes", 2)
+    amended = AmendedWarehouse(wh, 3)
+    assert stages_of(spark, amended.start_fact) == 2
+    assert sorted(tuple(r) for r in amended.read_fact().select("text_id", "readers", "load_id").collect()) == [
+        ("t", 9, 2), ("t", 9, 2), ("t", 9, 2), ("u", 0, 1), ("u", 1, 1), ("u", 2, 1)]
+
+
+def test_arrived_rows_are_logged_by_date_without_moving(spark, tmp_path):
+    rows = hours_of_days(spark, "text_id string, datetime timestamp, readers bigint").withColumn("read_date", F.to_date("datetime"))
+    log = AppendLog(spark, f"{tmp_path}/log", rows.schema, by="read_date")
+    assert stages_of(spark, lambda: log.write(rows, 0)) == 1
+    assert sorted(log.read().collect()) == sorted(rows.collect())
