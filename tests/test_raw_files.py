@@ -5,7 +5,10 @@ from datetime import datetime
 from urllib.parse import unquote
 
 from lectern.operators.classify import train_classifier
+from lectern.plans import warehouse
 from lectern.plans.warehouse import Delivery, run_deliveries, run_from_files, text_overview, unreadable_text_files
+from lectern.schemas import BOOK_TEXTS, SOURCES
+from tests.test_readership_exchanges import AT, plan_of
 
 
 def test_raw_files_reach_gold(spark, tmp_path):
@@ -64,3 +67,15 @@ def test_deliveries_without_labels_or_readership(spark, tmp_path):
         loads.append(Delivery(k, datetime(2011, 1, k), f"{tmp_path}/{k}"))
         rows = text_overview(run_deliveries(spark, f"{tmp_path}/out", loads, labels, "file:///books")).collect()
         assert sorted(map(tuple, rows)) == [(str(i) * 40, None, 0, 0) for i in range(1, k + 1)]
+
+
+def test_a_model_is_trained_from_texts_gathered_once(spark, tmp_path, monkeypatch):
+    """Labels made up for the test, by an id that is learned from (it starts with f) and one that is held out."""
+    texts = spark.createDataFrame([("f" * 40, " a ", AT, "f", 1), ("f" * 40, "b", AT, "f", 2), ("0" * 40, "c", AT, "g", 1), ("e" * 40, "d", AT, "h", 1)], BOOK_TEXTS)
+    texts.write.parquet(f"{tmp_path}/own/book_texts.parquet")
+    given = spark.createDataFrame([("f" * 40, "got", AT), ("0" * 40, "hp", AT)], SOURCES["text_labels"])
+    seen, train = [], warehouse.classify.train_classifier
+    monkeypatch.setattr(warehouse.classify, "train_classifier", lambda examples: seen.append(examples) or train(examples))
+    warehouse.universe_model(spark, f"{tmp_path}/out", f"{tmp_path}/own", given)
+    assert [tuple(r) for r in seen[0].select("id", "text", "label").collect()] == [("f" * 40, "a", "got")]
+    assert not any("Exchange" in line for line in plan_of(seen[0]))
